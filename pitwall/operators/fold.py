@@ -161,13 +161,27 @@ def fold_league(entries: pd.DataFrame, ledger: pd.DataFrame, cfg: RatingConfig)
 
     entries: contest_id, season, round, competitor_id, team_id, position
              (distinct rateable entries)
-    ledger:  kind, league_id, entity_id, contest_id, season, round
+    ledger:  kind, league_id, entity_id, contest_id, season, round, and
+             optionally is_seed / seed_rating: seed rows carry an entity's
+             rating from stored history into the first replayed period and
+             produce no output
     """
+    seeds = None
+    if "is_seed" in ledger.columns:
+        flag = ledger["is_seed"].fillna(False).to_numpy(dtype=bool)
+        seeds, ledger = ledger[flag], ledger[~flag]
     if ledger.empty:
         return pd.DataFrame(columns=[f.split()[0] for f in LEDGER_SCHEMA.split(", ")])
     league_id = ledger["league_id"].iloc[0]
     comp = _Ledger(ledger[ledger["kind"] == "competitor"])
     team = _Ledger(ledger[ledger["kind"] == "team"])
+    if seeds is not None and not seeds.empty:
+        for kind, book in (("competitor", comp), ("team", team)):
+            mine = seeds[seeds["kind"] == kind]
+            idx = book.uniques.get_indexer(mine["entity_id"])
+            values = mine["seed_rating"].to_numpy(dtype=float, na_value=np.nan)
+            keep = idx >= 0
+            book.state[idx[keep]] = values[keep]
 
     entries = entries.assign(_pk=_period_key(entries["season"], entries["round"]))
     entries = entries.sort_values(

@@ -37,13 +37,22 @@ ENTRY_COLUMNS = ["league_id", "contest_id", "season", "round", "competitor_id",
 ROW_COLUMNS = ["kind", "league_id", "entity_id", "contest_id", "season", "round"]
 
 
+SEED_SCHEMA = "kind string, league_id int, entity_id string, rating double"
+
+
 def replay_by_league(
-    entries: DataFrame, ledger: DataFrame, cfg: RatingConfig = DEFAULT, k_values=None
+    entries: DataFrame,
+    ledger: DataFrame,
+    cfg: RatingConfig = DEFAULT,
+    k_values=None,
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
     """Fold every league of the inputs in its own task.
 
     With ``k_values`` each league is replayed once per step size, as separate
     groups (k, league), and the output gains a leading ``k`` column.
+    ``seeds`` (kind, league_id, entity_id, rating) is the state carried into
+    the first replayed period, for resumed rating.
     """
     group = ["league_id"]
     schema = LEDGER_SCHEMA
@@ -51,6 +60,21 @@ def replay_by_league(
     # (contests, results), which would make the cogroup keys ambiguous.
     entries = entries.select(*[F.col(c).alias(c) for c in ENTRY_COLUMNS])
     ledger = ledger.select(*[F.col(c).alias(c) for c in ROW_COLUMNS])
+    if seeds is not None:
+        ledger = ledger.withColumn("is_seed", F.lit(False)).withColumn(
+            "seed_rating", F.lit(None).cast("double")
+        )
+        seed_rows = seeds.select(
+            "kind",
+            "league_id",
+            "entity_id",
+            F.lit(None).cast("long").alias("contest_id"),
+            F.lit(None).cast("int").alias("season"),
+            F.lit(None).cast("int").alias("round"),
+            F.lit(True).alias("is_seed"),
+            F.col("rating").alias("seed_rating"),
+        )
+        ledger = ledger.unionByName(seed_rows)
     if k_values is not None:
         ks = F.explode(F.array(*[F.lit(float(k)) for k in k_values]))
         entries = entries.withColumn("k", ks)
@@ -159,7 +183,11 @@ def _advance(state: DataFrame, finished: DataFrame, cfg: RatingConfig) -> DataFr
 
 
 def replay_period_loop(
-    spark: SparkSession, entries: DataFrame, ledger: DataFrame, cfg: RatingConfig = DEFAULT
+    spark: SparkSession,
+    entries: DataFrame,
+    ledger: DataFrame,
+    cfg: RatingConfig = DEFAULT,
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
     """Advance all leagues of the inputs one period per distributed step.
 
@@ -179,9 +207,11 @@ def replay_period_loop(
     ).parquet(f"{work}/rows")
     steps = periods.agg(F.max("step")).first()[0] or 0
 
-    state_schema = "kind string, league_id int, entity_id string, rating double"
     state_path = f"{work}/state-0"
-    spark.createDataFrame([], state_schema).write.parquet(state_path)
+    start = seeds.select("kind", "league_id", "entity_id", "rating") if seeds is not None else None
+    if start is None:
+        start = spark.createDataFrame([], SEED_SCHEMA)
+    start.write.parquet(state_path)
     all_entries = spark.read.parquet(f"{work}/entries")
     all_rows = spark.read.parquet(f"{work}/rows")
     for step in range(1, steps + 1):
@@ -210,24 +240,41 @@ def replay_inputs(t: Tables) -> tuple[DataFrame, DataFrame]:
     return rating_entries(t), ledger_rows(t)
 
 
-def rating_replay(spark: SparkSession, t: Tables, cfg: RatingConfig = DEFAULT) -> DataFrame:
-    """Both ledgers: every (kind, league, entity, contest) row with its measures.
+def replay_rows(
+    spark: SparkSession,
+    entries: DataFrame,
+    ledger: DataFrame,
+    cfg: RatingConfig = DEFAULT,
+    seeds: DataFrame | None = None,
+) -> DataFrame:
+    """Rate prepared entries and ledger rows, choosing a route per league.
 
-    Leagues within ``cfg.max_fold_rows`` are folded one task per league; larger
-    ones go through the distributed period loop. The result is lazy; callers
-    that reuse it should commit it with :func:`commit_ledgers`.
+    Leagues within ``cfg.max_fold_rows`` prepared rows are folded one task per
+    league; larger ones go through the distributed period loop. The size
+    check is one small aggregate with a row per league.
     """
-    entries, ledger = replay_inputs(t)
     sizes = league_sizes(entries, ledger)
     hot = sorted(league for league, rows in sizes.items() if rows > cfg.max_fold_rows)
     if not hot:
-        return replay_by_league(entries, ledger, cfg)
+        return replay_by_league(entries, ledger, cfg, seeds=seeds)
     is_hot = F.col("league_id").isin(hot)
-    folded = replay_by_league(entries.where(~is_hot), ledger.where(~is_hot), cfg)
-    looped = replay_period_loop(spark, entries.where(is_hot), ledger.where(is_hot), cfg)
+    cool_seeds = seeds.where(~is_hot) if seeds is not None else None
+    hot_seeds = seeds.where(is_hot) if seeds is not None else None
+    folded = replay_by_league(entries.where(~is_hot), ledger.where(~is_hot), cfg, seeds=cool_seeds)
+    looped = replay_period_loop(spark, entries.where(is_hot), ledger.where(is_hot), cfg, hot_seeds)
     return folded.unionByName(looped)
 
 
+def rating_replay(spark: SparkSession, t: Tables, cfg: RatingConfig = DEFAULT) -> DataFrame:
+    """Both ledgers: every (kind, league, entity, contest) row with its measures.
+
+    The result is lazy; callers that reuse it should commit it with
+    :func:`commit_ledgers`.
+    """
+    entries, ledger = replay_inputs(t)
+    return replay_rows(spark, entries, ledger, cfg)
+
+
 def commit_ledgers(spark: SparkSession, ledgers: DataFrame, path: str | None = None) -> DataFrame:
     """Write both ledgers in one job (one commit) and read them back."""
     path = path or new_work_dir(spark, "ledgers")

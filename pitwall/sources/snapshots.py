@@ -1,0 +1,86 @@
+"""Reading zipped database snapshots of the results feed.
+
+Leagues publish their results as zipped SQLite databases. Spark lists and
+reads the archives in parallel (``binaryFile``), unpacks them on executors
+(``mapInPandas`` with ``zipfile``) and scans one table out of every database
+member (``sqlite3`` over the member's bytes). Each archive and each database
+must fit in one task's memory; parallelism comes from having many of them.
+"""
+
+from __future__ import annotations
+
+import io
+import sqlite3
+import zipfile
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+MEMBER_SCHEMA = "archive string, member string, size bigint, content binary"
+SQLITE_MAGIC = b"SQLite format 3\x00"
+SCAN_BATCH_ROWS = 50_000
+
+
+def _unpack(batches):
+    for pdf in batches:
+        rows = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                for info in archive.infolist():
+                    if info.is_dir():
+                        continue
+                    data = archive.read(info)
+                    rows.append((path, info.filename, len(data), data))
+        yield pd.DataFrame(rows, columns=["archive", "member", "size", "content"])
+
+
+def archive_members(spark: SparkSession, pattern: str) -> DataFrame:
+    """One row per member of every zip archive matching ``pattern``.
+
+    A corrupt archive fails the job instead of being skipped.
+    """
+    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
+    return files.mapInPandas(_unpack, MEMBER_SCHEMA)
+
+
+def _scanner(table: str, schema: T.StructType):
+    columns = [f.name for f in schema.fields]
+    query = "SELECT " + ", ".join(f'"{c}"' for c in columns) + f' FROM "{table}"'
+
+    def scan(batches):
+        for pdf in batches:
+            for content in pdf["content"]:
+                if not bytes(content[:16]) == SQLITE_MAGIC:
+                    continue
+                con = sqlite3.connect(":memory:")
+                try:
+                    con.deserialize(bytes(content))
+                    cur = con.execute(query)
+                    while True:
+                        chunk = cur.fetchmany(SCAN_BATCH_ROWS)
+                        if not chunk:
+                            break
+                        yield pd.DataFrame.from_records(chunk, columns=columns)
+                finally:
+                    con.close()
+
+    return scan
+
+
+def snapshot_scan(members: DataFrame, table: str, schema: T.StructType) -> DataFrame:
+    """Rows of ``table`` from every SQLite member, typed by ``schema``.
+
+    SQLite stores dates and timestamps as ISO text and booleans as 0/1; those
+    columns are scanned as text or integers and cast to the declared types.
+    """
+    raw_fields = []
+    for f in schema.fields:
+        if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+            raw_fields.append(T.StructField(f.name, T.StringType()))
+        elif isinstance(f.dataType, T.BooleanType):
+            raw_fields.append(T.StructField(f.name, T.LongType()))
+        else:
+            raw_fields.append(f)
+    raw = members.select("content").mapInPandas(_scanner(table, schema), T.StructType(raw_fields))
+    return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
