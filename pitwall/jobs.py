@@ -179,7 +179,7 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def k_factor_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.k_factor_search(load_tables(spark, data_dir))
+    return analytics.k_factor_search(spark, load_tables(spark, data_dir))
 
 
 # Reports -------------------------------------------------------------------

@@ -43,17 +43,20 @@ def contest_scores(
     competitor: np.ndarray,
     position: np.ndarray,
     scale: float,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """Actual score, expected score and opponent count of each entry of one contest.
 
     ``position`` holds NaN for a NULL place; a contest then has NULL actual
-    scores (imputation leaves NULL only when nobody is classified).
+    scores (imputation leaves NULL only when nobody is classified). The last
+    value is the summed squared error (r - e)^2 over the contest's scored
+    pairs, 0 when no pair has an outcome.
     """
     n = len(strength)
     actual = np.zeros(n)
     expected = np.zeros(n)
     opponents = np.zeros(n, dtype=np.int64)
-    unplaced = np.isnan(position)
+    unplaced = np.isnan(position).any()
+    squared = 0.0
     for start in range(0, n, BLOCK_ROWS):
         stop = min(n, start + BLOCK_ROWS)
         other = competitor[start:stop, None] != competitor[None, :]
@@ -64,9 +67,11 @@ def contest_scores(
         own = position[start:stop, None]
         r = (own < position[None, :]) + 0.5 * (own == position[None, :])
         actual[start:stop] = np.where(other, r, 0.0).sum(axis=1)
-    if unplaced.any():
+        if not unplaced:
+            squared += float(np.where(other, (r - e) ** 2, 0.0).sum())
+    if unplaced:
         actual[:] = np.nan
-    return actual, expected, opponents
+    return actual, expected, opponents, squared
 
 
 class _Ledger:
@@ -156,9 +161,15 @@ class _Ledger:
         )
 
 
-def fold_league(entries: pd.DataFrame, ledger: pd.DataFrame, cfg: RatingConfig) -> pd.DataFrame:
+def fold_league(
+    entries: pd.DataFrame, ledger: pd.DataFrame, cfg: RatingConfig, score_only: bool = False
+) -> pd.DataFrame:
     """Both finished ledgers of one league.
 
+    With ``score_only`` the result is instead one row (league_id, pairs, sse):
+    the number of head-to-head pairs with an outcome and the summed squared
+    error (r - e)^2 of their pre-contest win probabilities.
+
     entries: contest_id, season, round, competitor_id, team_id, position
              (distinct rateable entries)
     ledger:  kind, league_id, entity_id, contest_id, season, round, and
@@ -171,6 +182,8 @@ def fold_league(entries: pd.DataFrame, ledger: pd.DataFrame, cfg: RatingConfig)
         flag = ledger["is_seed"].fillna(False).to_numpy(dtype=bool)
         seeds, ledger = ledger[flag], ledger[~flag]
     if ledger.empty:
+        if score_only:
+            return pd.DataFrame({"league_id": [], "pairs": [], "sse": []})
         return pd.DataFrame(columns=[f.split()[0] for f in LEDGER_SCHEMA.split(", ")])
     league_id = ledger["league_id"].iloc[0]
     comp = _Ledger(ledger[ledger["kind"] == "competitor"])
@@ -220,6 +233,8 @@ def fold_league(entries: pd.DataFrame, ledger: pd.DataFrame, cfg: RatingConfig)
     starts = np.concatenate([[0], cuts]).astype(np.int64)
 
     w = cfg.team_weight
+    scored_pairs = 0
+    squared_error = 0.0
     empty_rows = np.array([], dtype=np.int64)
     empty_vals = np.array([], dtype=float)
     for p in range(len(periods)):
@@ -236,9 +251,12 @@ def fold_league(entries: pd.DataFrame, ledger: pd.DataFrame, cfg: RatingConfig)
             last = np.searchsorted(starts, hi, "left")
             bounds = np.append(starts[first:last], hi) - lo
             for a, b in zip(bounds[:-1], bounds[1:]):
-                actual[a:b], expected[a:b], opponents[a:b] = contest_scores(
+                actual[a:b], expected[a:b], opponents[a:b], sq = contest_scores(
                     strength[a:b], cc[a:b], e_pos[lo + a : lo + b], cfg.scale
                 )
+                if not np.isnan(actual[a]):
+                    scored_pairs += int(opponents[a:b].sum())
+                    squared_error += sq
             u_lo = e_unit[lo]
             local = e_unit[lo:hi] - u_lo
             n_units = local[-1] + 1
@@ -252,6 +270,8 @@ def fold_league(entries: pd.DataFrame, ledger: pd.DataFrame, cfg: RatingConfig)
         comp.settle(c_lo[p], c_hi[p], comp_rows, a_, x_, c_, cfg)
         team.settle(t_lo[p], t_hi[p], team_rows, a_, x_, c_, cfg)
 
+    if score_only:
+        return pd.DataFrame({"league_id": [league_id], "pairs": [scored_pairs], "sse": [squared_error]})
     return pd.concat(
         [comp.frame("competitor", league_id), team.frame("team", league_id)], ignore_index=True
     )

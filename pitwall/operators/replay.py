@@ -46,16 +46,19 @@ def replay_by_league(
     cfg: RatingConfig = DEFAULT,
     k_values=None,
     seeds: DataFrame | None = None,
+    score_only: bool = False,
 ) -> DataFrame:
     """Fold every league of the inputs in its own task.
 
     With ``k_values`` each league is replayed once per step size, as separate
     groups (k, league), and the output gains a leading ``k`` column.
     ``seeds`` (kind, league_id, entity_id, rating) is the state carried into
-    the first replayed period, for resumed rating.
+    the first replayed period, for resumed rating. With ``score_only`` each
+    group returns (league_id, pairs, sse) instead of ledger rows: the count
+    and summed squared error of its pre-contest win probabilities.
     """
     group = ["league_id"]
-    schema = LEDGER_SCHEMA
+    schema = "league_id int, pairs long, sse double" if score_only else LEDGER_SCHEMA
     # Fresh column identities on both sides: the inputs share lineage
     # (contests, results), which would make the cogroup keys ambiguous.
     entries = entries.select(*[F.col(c).alias(c) for c in ENTRY_COLUMNS])
@@ -80,11 +83,11 @@ def replay_by_league(
         entries = entries.withColumn("k", ks)
         ledger = ledger.withColumn("k", ks)
         group = ["k", "league_id"]
-        schema = "k double, " + LEDGER_SCHEMA
+        schema = "k double, " + schema
 
     def run(key, left, right):
         step_cfg = cfg.replace(k=float(key[0])) if k_values is not None else cfg
-        out = fold_league(left, right, step_cfg)
+        out = fold_league(left, right, step_cfg, score_only=score_only)
         if k_values is not None:
             out.insert(0, "k", float(key[0]))
         return out
@@ -240,6 +243,14 @@ def replay_inputs(t: Tables) -> tuple[DataFrame, DataFrame]:
     return rating_entries(t), ledger_rows(t)
 
 
+def stage_inputs(spark: SparkSession, entries: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write prepared entries and ledger rows once and read them back."""
+    work = new_work_dir(spark, "prepared")
+    entries.select(*ENTRY_COLUMNS).write.parquet(f"{work}/entries")
+    ledger.select(*ROW_COLUMNS).write.parquet(f"{work}/rows")
+    return spark.read.parquet(f"{work}/entries"), spark.read.parquet(f"{work}/rows")
+
+
 def replay_rows(
     spark: SparkSession,
     entries: DataFrame,
@@ -250,9 +261,12 @@ def replay_rows(
     """Rate prepared entries and ledger rows, choosing a route per league.
 
     Leagues within ``cfg.max_fold_rows`` prepared rows are folded one task per
-    league; larger ones go through the distributed period loop. The size
-    check is one small aggregate with a row per league.
+    league; larger ones go through the distributed period loop. The prepared
+    inputs are written once to the checkpoint folder, so the size check (one
+    small aggregate with a row per league) and the replay read them instead of
+    preparing them twice.
     """
+    entries, ledger = stage_inputs(spark, entries, ledger)
     sizes = league_sizes(entries, ledger)
     hot = sorted(league for league, rows in sizes.items() if rows > cfg.max_fold_rows)
     if not hot:
