@@ -21,3 +21,14 @@ def reference_sql() -> dict[str, str]:
         for path in sorted((root / folder / "sql").glob("*.sql")):
             out[path.stem] = path.read_text()
     return out
+
+
+def ledger_reference_sql() -> dict[str, str]:
+    """{query name: SQL text} for reports that also read a ``ledgers`` view.
+
+    The view holds both finished ledgers (kind, league_id, entity_id,
+    contest_id, season, round, change, rating, actual, expected); these
+    statements check the report logic on top of a given replay.
+    """
+    root = Path(__file__).parent / "plans" / "ledger_sql"
+    return {path.stem: path.read_text() for path in sorted(root.glob("*.sql"))}
