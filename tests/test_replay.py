@@ -153,3 +153,14 @@ def test_hot_league_goes_through_period_loop(spark):
     plain = replay(spark, t)
     assert set(forced) == set(plain)
     assert all(all(close(a, b) for a, b in zip(forced[k], plain[k])) for k in plain)
+
+
+@pytest.mark.parametrize("cfg", [dict(quantize=True), dict(reset_on_gap=False)])
+def test_period_loop_matches_brute_force_in_other_modes(spark, odd_dir, cfg):
+    t = load_tables(spark, odd_dir)
+    _, ledger = replay_inputs(t)
+    leagues = [r["league_id"] for r in ledger.groupBy("league_id").count().orderBy("count", "league_id").limit(2).collect()]
+    keep = t.contests.league_id.isin(leagues)
+    sub = t.replace(contests=t.contests.where(keep))
+    looped = rating_replay(spark, sub, RatingConfig(max_fold_rows=-1, **cfg))
+    _compare_to_brute(spark, sub, looped, **cfg)
