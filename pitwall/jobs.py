@@ -315,11 +315,10 @@ def duplicate_results(spark, data_dir):
 def result_quarantine(spark, data_dir):
     """Quarantined rows; clean and quarantined rows go to separate tables."""
     t = load_tables(spark, data_dir)
-    clean, held = quality.quarantine_split(t)
     work = new_work_dir(spark, "quarantine")
-    clean.write.parquet(f"{work}/clean")
-    held.write.parquet(f"{work}/quarantine")
-    return spark.read.parquet(f"{work}/quarantine")
+    # One job writes both tables: <work>/table=clean and <work>/table=quarantine.
+    quality.quarantine_rows(t).write.partitionBy("table").parquet(work)
+    return spark.read.parquet(f"{work}/table=quarantine")
 
 
 def unrated_entries(spark, data_dir):

@@ -19,6 +19,8 @@ from pitwall.sources.tables import RESULT_COLUMNS, Tables
 # Quarantine reasons, in the order the checks apply.
 REASONS = ["unknown_contest", "unknown_competitor", "unknown_team", "null_shared", "shared", "repeat"]
 LATE_AFTER_DAYS = 30
+# Copies of one row re-expanded by a single task; larger groups are split.
+COPY_CHUNK = 1 << 20
 
 
 def duplicate_results(results: DataFrame) -> DataFrame:
@@ -37,13 +39,14 @@ def _flag(df: DataFrame, other: DataFrame, keys, name: str) -> DataFrame:
     return df.join(other.select(*keys).distinct().withColumn(name, F.lit(True)), keys, "left")
 
 
-def quarantine_split(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with reason) of the results feed.
+def quarantine_rows(t: Tables, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Every results row once, with ``table`` 'clean' or 'quarantine' and its reason.
 
     The first failing check names the reason. Of k identical rows passing the
-    other checks, one is clean and k-1 are repeats; the copies are counted by
-    an aggregate and re-expanded, so a very large group of copies is never
-    sorted or held in one task. Clean plus quarantined rows equal the input.
+    other checks, one is clean and k-1 are repeats. Identical rows are counted
+    by one aggregate (map-side combined, so a huge group of copies costs one
+    row per task) and re-expanded. Groups above ``chunk`` copies are expanded
+    in chunks spread over tasks, so no single task generates a whole hot group.
     """
     flagged = _flag(t.results, t.contests, ["contest_id"], "_contest")
     flagged = _flag(flagged, t.competitors, ["league_id", "competitor_id"], "_comp")
@@ -55,18 +58,43 @@ def quarantine_split(t: Tables) -> tuple[DataFrame, DataFrame]:
         .when(F.col("shared").isNull(), F.lit("null_shared"))
         .when(F.col("shared"), F.lit("shared"))
     )
-    flagged = flagged.withColumn("reason", reason).select(*RESULT_COLUMNS, "reason")
-    failing = flagged.where(F.col("reason").isNotNull())
-    passing = flagged.where(F.col("reason").isNull()).groupBy(*RESULT_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_k")
+    groups = (
+        flagged.withColumn("reason", reason)
+        .groupBy(*RESULT_COLUMNS, "reason")
+        .agg(F.count(F.lit(1)).alias("_k"))
+    )
+    small = groups.where(F.col("_k") <= chunk).select(
+        *RESULT_COLUMNS, "reason", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_k"))).alias("_i")
+    )
+    size = F.lit(chunk).cast("long")
+    hot = (
+        groups.where(F.col("_k") > chunk)
+        .select(*RESULT_COLUMNS, "reason", "_k", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_k") - 1) / size).cast("long"))).alias("_c"))
+        .withColumn("_c", F.col("_c").cast("long"))
+        .repartition("_c", "contest_id", "competitor_id")
+        .select(
+            *RESULT_COLUMNS,
+            "reason",
+            F.explode(F.sequence(F.col("_c") * size + 1, F.least(F.col("_k"), (F.col("_c") + 1) * size))).alias("_i"),
+        )
     )
-    clean = passing.select(*RESULT_COLUMNS)
-    repeats = (
-        passing.where(F.col("_k") > 1)
-        .select(*RESULT_COLUMNS, F.explode(F.sequence(F.lit(2), F.col("_k").cast("int"))).alias("_i"))
-        .select(*RESULT_COLUMNS, F.lit("repeat").alias("reason"))
+    rows = small.unionByName(hot)
+    first_clean = F.col("reason").isNull() & (F.col("_i") == 1)
+    return rows.select(
+        *RESULT_COLUMNS,
+        F.when(first_clean, F.lit(None).cast("string"))
+        .otherwise(F.coalesce(F.col("reason"), F.lit("repeat")))
+        .alias("reason"),
+        F.when(first_clean, F.lit("clean")).otherwise(F.lit("quarantine")).alias("table"),
     )
-    return clean, failing.unionByName(repeats)
+
+
+def quarantine_split(t: Tables, chunk: int = COPY_CHUNK) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows with reason); together they equal the input."""
+    rows = quarantine_rows(t, chunk)
+    clean = rows.where(F.col("table") == "clean").select(*RESULT_COLUMNS)
+    held = rows.where(F.col("table") == "quarantine").select(*RESULT_COLUMNS, "reason")
+    return clean, held
 
 
 def unrated_entries(t: Tables, ledgers: DataFrame) -> DataFrame:

@@ -73,8 +73,7 @@ def career_history(t: Tables, ledgers: DataFrame, kind: str) -> DataFrame:
     """Every history row, numbered oldest first per entity."""
     key = ENTITY[kind]
     rows = history_rows(t, ledgers, kind)
-    order = Window.partitionBy("league_id", key).orderBy("season", "round", "contest_id")
-    out = rows.withColumn("contest_order", F.row_number().over(order))
+    out = numbered(rows, ["league_id", key], ["season", "round"], ["contest_id"])
     cols = [
         "league_id",
         key,
@@ -102,10 +101,19 @@ def peaks(t: Tables, ledgers: DataFrame, kind: str) -> DataFrame:
     """Best rating per entity; ties go to the earliest row, NULL ranks last."""
     key = ENTITY[kind]
     rows = history_rows(t, ledgers, kind)
-    best = Window.partitionBy("league_id", key).orderBy(
-        F.desc_nulls_last("rating"), "season", "round", "contest_id"
+    # Top row per entity as an aggregate (partial aggregation, no sort of a
+    # career): highest rating, NULL below all, then the earliest period and
+    # contest. Negated period keys make "earliest" the maximum.
+    rank = F.struct(
+        F.col("rating").isNotNull(),
+        F.coalesce(F.col("rating"), F.lit(0.0)),
+        -F.col("season"),
+        -F.col("round"),
+        -F.col("contest_id"),
     )
-    top = rows.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") == 1)
+    payload = [c for c in rows.columns if c not in ("league_id", key)]
+    best = rows.groupBy("league_id", key).agg(F.max_by(F.struct(*payload), rank).alias("_top"))
+    top = best.select("league_id", key, *[F.col(f"_top.{c}").alias(c) for c in payload])
     race = links.race_link(F.col("league_id"), F.col("season"), F.col("round")).alias("race_link")
     common = [
         "league_id",
@@ -175,8 +183,7 @@ def stint_history(t: Tables, ledgers: DataFrame, kind: str) -> DataFrame:
     rows = _stint_rows(t, ledgers, kind)
     per = "competitor_id" if kind == "team" else "team_id"
     other = "team_id" if kind == "team" else "competitor_id"
-    order = Window.partitionBy("league_id", per).orderBy("season", "round", other, "contest_id")
-    out = rows.withColumn("contest_order", F.row_number().over(order))
+    out = numbered(rows, ["league_id", per], ["season", "round"], [other, "contest_id"])
     return out.select(
         "league_id",
         "competitor_id",
