@@ -297,6 +297,14 @@ def resource_links(spark, data_dir):
     return reports.resource_links(prepare.ledger_rows(load_tables(spark, data_dir)))
 
 
+def current_leaderboard(spark, data_dir):
+    return reports.current_leaderboard(replayed_ledgers(spark, data_dir), initial=DEFAULT.initial)
+
+
+def season_champions(spark, data_dir):
+    return _report(reports.season_champions)(spark, data_dir)
+
+
 def rating_quantiles_approx(spark, data_dir):
     return analytics.rating_quantiles_approx(replayed_ledgers(spark, data_dir))
 

@@ -462,3 +462,49 @@ def pending_periods(ledgers: DataFrame) -> DataFrame:
         .select("league_id", "season", "round")
         .distinct()
     )
+
+
+LEADERBOARD_SIZE = 10
+
+
+def current_leaderboard(ledgers: DataFrame, top: int = LEADERBOARD_SIZE, initial: float = 1000.0) -> DataFrame:
+    """The ``top`` highest current ratings per league and kind, ranked 1..top.
+
+    Current rating is the state an entity carries into its next contest;
+    entities whose latest row is unrated are left out. Ties go to the smaller
+    entity id. The rank filter lets Spark keep only the top rows per group
+    before the shuffle, so a league with very many entities stays cheap.
+    """
+    state = rating_state(ledgers, initial).where(F.col("rated"))
+    order = Window.partitionBy("kind", "league_id").orderBy(F.desc("rating"), "entity_id")
+    ranked = state.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select(
+        "kind", "league_id", F.col("rank").cast("int").alias("rank"), "entity_id", "rating", "season", "round", "contest_id"
+    )
+
+
+def season_champions(t: Tables, ledgers: DataFrame) -> DataFrame:
+    """Per league season, the competitor with the highest season-end rating.
+
+    Season-end rating is the competitor's last non-NULL rating of the season
+    by (round, contest_id); ties go to the smaller competitor id. Two
+    aggregates with partial aggregation: no sort of a league season.
+    """
+    rated = ledgers.where((F.col("kind") == "competitor") & F.col("rating").isNotNull())
+    last = F.max_by(F.col("rating"), F.struct("round", "contest_id"))
+    season_end = rated.groupBy("league_id", "season", "entity_id").agg(last.alias("rating"))
+    order = F.struct(-F.col("rating"), F.col("entity_id"))
+    best = season_end.groupBy("league_id", "season").agg(
+        F.count(F.lit(1)).alias("rated_competitors"),
+        F.min_by(F.struct("entity_id", "rating"), order).alias("_b"),
+    )
+    names = t.competitors.select("league_id", "competitor_id", "name")
+    return best.select(
+        "league_id",
+        "season",
+        F.col("_b.entity_id").alias("competitor_id"),
+        F.col("_b.rating").alias("rating"),
+        "rated_competitors",
+    ).join(names, ["league_id", "competitor_id"], "left").select(
+        "league_id", "season", "competitor_id", "name", "rating", "rated_competitors"
+    )
