@@ -34,10 +34,31 @@ def _dimension(t: Tables, kind: str) -> DataFrame:
     return t.teams.select("league_id", "team_id", "name")
 
 
-def history_rows(t: Tables, ledgers: DataFrame, kind: str) -> DataFrame:
-    """Ledger rows of one kind with entity name and contest-dimension columns."""
+def _only(df: DataFrame, column: str, values) -> DataFrame:
+    """Rows whose ``column`` is one of ``values``; all rows when ``values`` is None."""
+    if values is None:
+        return df
+    values = list(values)
+    return df.where(F.col(column).isin(values) if values else F.lit(False))
+
+
+def _period(df: DataFrame, season=None, round_=None) -> DataFrame:
+    if season is not None:
+        df = df.where(F.col("season") == F.lit(season))
+    if round_ is not None:
+        df = df.where(F.col("round") == F.lit(round_))
+    return df
+
+
+def history_rows(t: Tables, ledgers: DataFrame, kind: str, ids=None, season=None) -> DataFrame:
+    """Ledger rows of one kind with entity name and contest-dimension columns.
+
+    ``ids`` and ``season`` narrow the rows before any join; on committed
+    ledgers the kind, entity and season filters reach the Parquet scan.
+    """
     key = ENTITY[kind]
-    rows = ledgers.where(F.col("kind") == kind).select(
+    selected = _period(_only(ledgers.where(F.col("kind") == kind), "entity_id", ids), season)
+    rows = selected.select(
         "league_id",
         F.col("entity_id").alias(key),
         "contest_id",
@@ -69,10 +90,10 @@ def numbered(df: DataFrame, group, coarse, fine, name: str = "contest_order") ->
     )
 
 
-def career_history(t: Tables, ledgers: DataFrame, kind: str) -> DataFrame:
-    """Every history row, numbered oldest first per entity."""
+def career_history(t: Tables, ledgers: DataFrame, kind: str, ids=None) -> DataFrame:
+    """History rows numbered oldest first per entity; ``ids`` picks entities."""
     key = ENTITY[kind]
-    rows = history_rows(t, ledgers, kind)
+    rows = history_rows(t, ledgers, kind, ids)
     out = numbered(rows, ["league_id", key], ["season", "round"], ["contest_id"])
     cols = [
         "league_id",
@@ -97,10 +118,10 @@ def career_history(t: Tables, ledgers: DataFrame, kind: str) -> DataFrame:
     return out.select(*cols)
 
 
-def peaks(t: Tables, ledgers: DataFrame, kind: str) -> DataFrame:
+def peaks(t: Tables, ledgers: DataFrame, kind: str, ids=None) -> DataFrame:
     """Best rating per entity; ties go to the earliest row, NULL ranks last."""
     key = ENTITY[kind]
-    rows = history_rows(t, ledgers, kind)
+    rows = history_rows(t, ledgers, kind, ids)
     # Top row per entity as an aggregate (partial aggregation, no sort of a
     # career): highest rating, NULL below all, then the earliest period and
     # contest. Negated period keys make "earliest" the maximum.
@@ -139,7 +160,7 @@ def comparison(t: Tables, ledgers: DataFrame, kind: str, ids) -> DataFrame:
     """Timelines of chosen entities on one shared sequence per league."""
     key = ENTITY[kind]
     ids = list(ids)
-    rows = history_rows(t, ledgers, kind).where(F.col(key).isin(ids) if ids else F.lit(False))
+    rows = history_rows(t, ledgers, kind, ids)
     out = numbered(rows, ["league_id"], ["season", "round"], [key, "contest_id"])
     return out.select(
         "league_id", "contest_order", "season", "round", "date", "official_name", key, "name", "rating"
@@ -165,22 +186,27 @@ def entered_for(t: Tables, kind: str) -> DataFrame:
     )
 
 
-def _stint_rows(t: Tables, ledgers: DataFrame, kind: str) -> DataFrame:
-    """One row per (ledger row of ``kind``, matching results row), repeats kept."""
-    rows = history_rows(t, ledgers, kind)
+def _stint_rows(t: Tables, ledgers: DataFrame, kind: str, ids=None, partner_ids=None) -> DataFrame:
+    """One row per (ledger row of ``kind``, matching results row), repeats kept.
+
+    ``ids`` picks the ledger's entities, ``partner_ids`` the other side.
+    """
+    rows = history_rows(t, ledgers, kind, ids)
     other = "team_id" if kind == "competitor" else "competitor_id"
     key = ENTITY[kind]
-    entered = t.results.select("league_id", "contest_id", "competitor_id", "team_id")
+    entered = _only(t.results.select("league_id", "contest_id", "competitor_id", "team_id"), other, partner_ids)
     return rows.join(entered, ["league_id", "contest_id", key]).select(*rows.columns, other)
 
 
-def stint_history(t: Tables, ledgers: DataFrame, kind: str) -> DataFrame:
+def stint_history(t: Tables, ledgers: DataFrame, kind: str, ids=None, partner_ids=None) -> DataFrame:
     """Ledger of ``kind`` during each competitor-team stint.
 
     kind 'team': team ratings while a competitor drove for it, numbered per
     competitor; kind 'competitor': competitor ratings, numbered per team.
+    ``ids`` and ``partner_ids`` select ledger entities and their partners
+    (for one competitor's page: kind 'team', partner_ids=[competitor]).
     """
-    rows = _stint_rows(t, ledgers, kind)
+    rows = _stint_rows(t, ledgers, kind, ids, partner_ids)
     per = "competitor_id" if kind == "team" else "team_id"
     other = "team_id" if kind == "team" else "competitor_id"
     out = numbered(rows, ["league_id", per], ["season", "round"], [other, "contest_id"])
@@ -207,13 +233,13 @@ def _extremes(df: DataFrame, keys) -> DataFrame:
     return df.groupBy(*keys).agg(F.max("rating").alias("max_rating"), F.min("rating").alias("min_rating"))
 
 
-def rating_extremes(t: Tables, ledgers: DataFrame, kind: str) -> DataFrame:
+def rating_extremes(t: Tables, ledgers: DataFrame, kind: str, ids=None) -> DataFrame:
     key = ENTITY[kind]
-    return _extremes(history_rows(t, ledgers, kind), ["league_id", key])
+    return _extremes(history_rows(t, ledgers, kind, ids), ["league_id", key])
 
 
-def stint_extremes(t: Tables, ledgers: DataFrame, kind: str) -> DataFrame:
-    return _extremes(_stint_rows(t, ledgers, kind), ["league_id", "competitor_id", "team_id"])
+def stint_extremes(t: Tables, ledgers: DataFrame, kind: str, ids=None, partner_ids=None) -> DataFrame:
+    return _extremes(_stint_rows(t, ledgers, kind, ids, partner_ids), ["league_id", "competitor_id", "team_id"])
 
 
 def _bounds(df: DataFrame, keys) -> DataFrame:
@@ -252,10 +278,15 @@ def _recency(rows: DataFrame) -> DataFrame:
     return contests.withColumn("recency_rank", F.dense_rank().over(latest).cast("long"))
 
 
-def season_standings(t: Tables, ledgers: DataFrame, kind: str, with_links: bool = True) -> DataFrame:
-    """Season detail rows per league season, numbered by (round, entity, contest)."""
+def season_standings(
+    t: Tables, ledgers: DataFrame, kind: str, with_links: bool = True, season=None
+) -> DataFrame:
+    """Season detail rows per league season, numbered by (round, entity, contest).
+
+    ``season`` keeps one season (whole seasons only, so numbering is unchanged).
+    """
     key = ENTITY[kind]
-    rows = history_rows(t, ledgers, kind)
+    rows = history_rows(t, ledgers, kind, season=season)
     out = numbered(rows, ["league_id", "season"], ["round"], [key, "contest_id"])
     cols = [
         "league_id",
@@ -282,10 +313,10 @@ def season_standings(t: Tables, ledgers: DataFrame, kind: str, with_links: bool
     return out.select(*cols, "race_link", "recency_rank")
 
 
-def season_summary(t: Tables, ledgers: DataFrame, kind: str) -> DataFrame:
+def season_summary(t: Tables, ledgers: DataFrame, kind: str, season=None) -> DataFrame:
     """Detail rows plus one subtotal per (league, season, entity)."""
     key = ENTITY[kind]
-    rows = history_rows(t, ledgers, kind)
+    rows = history_rows(t, ledgers, kind, season=season)
     detail = rows.select(
         "league_id",
         "season",
@@ -316,10 +347,10 @@ def season_summary(t: Tables, ledgers: DataFrame, kind: str) -> DataFrame:
     return detail.unionByName(total)
 
 
-def completed_contests(t: Tables, ledger_keys: DataFrame) -> DataFrame:
+def completed_contests(t: Tables, ledger_keys: DataFrame, season=None) -> DataFrame:
     """Calendar of each league season up to its latest round with ledger rows."""
     latest = (
-        ledger_keys.where(F.col("kind") == "competitor")
+        _period(ledger_keys.where(F.col("kind") == "competitor"), season)
         .groupBy("league_id", "season")
         .agg(F.max("round").alias("_m"))
     )
@@ -343,8 +374,12 @@ def seasons(t: Tables) -> DataFrame:
     return t.contests.select("league_id", "season").distinct()
 
 
-def contest_competitor_sheet(t: Tables, ledgers: DataFrame) -> DataFrame:
-    """One row per results row with both ledgers and both dimensions."""
+def contest_competitor_sheet(t: Tables, ledgers: DataFrame, season=None, round_=None) -> DataFrame:
+    """One row per results row with both ledgers and both dimensions.
+
+    ``season`` and ``round_`` narrow it to one period's contest sheets.
+    """
+    ledgers = _period(ledgers, season, round_)
     comp = ledgers.where(F.col("kind") == "competitor").select(
         "league_id",
         "contest_id",
@@ -392,9 +427,9 @@ def contest_competitor_sheet(t: Tables, ledgers: DataFrame) -> DataFrame:
     )
 
 
-def contest_team_sheet(t: Tables, ledgers: DataFrame) -> DataFrame:
+def contest_team_sheet(t: Tables, ledgers: DataFrame, season=None, round_=None) -> DataFrame:
     """Every team's measures in each contest with its name and link."""
-    rows = ledgers.where(F.col("kind") == "team").select(
+    rows = _period(ledgers, season, round_).where(F.col("kind") == "team").select(
         "league_id",
         "contest_id",
         "season",
