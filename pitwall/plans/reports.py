@@ -4,9 +4,10 @@ All reports read the committed ledgers and the dimensions; none replays
 ratings. History rows are ledger rows whose entity has a dimension row in the
 same league and whose contest is in the contest dimension.
 
-Numbering windows are partitioned by an entity or a period, never by a whole
-league: sequences that run across a league or a league season are built from
-per-period offsets (a small aggregate) plus a row number inside each period.
+Numbering windows are partitioned by an entity (whose rows the calendar
+bounds) or by a period, never by a whole league: sequences that run across a
+league or a league season are built from per-period offsets (a small
+aggregate) plus a row number inside each period.
 """
 
 from __future__ import annotations
@@ -94,7 +95,10 @@ def career_history(t: Tables, ledgers: DataFrame, kind: str, ids=None) -> DataFr
     """History rows numbered oldest first per entity; ``ids`` picks entities."""
     key = ENTITY[kind]
     rows = history_rows(t, ledgers, kind, ids)
-    out = numbered(rows, ["league_id", key], ["season", "round"], ["contest_id"])
+    # An entity's rows are bounded by the calendar (periods times the few
+    # contests a period may hold), so a window per entity stays small.
+    order = Window.partitionBy("league_id", key).orderBy("season", "round", "contest_id")
+    out = rows.withColumn("contest_order", F.row_number().over(order))
     cols = [
         "league_id",
         key,
@@ -122,19 +126,12 @@ def peaks(t: Tables, ledgers: DataFrame, kind: str, ids=None) -> DataFrame:
     """Best rating per entity; ties go to the earliest row, NULL ranks last."""
     key = ENTITY[kind]
     rows = history_rows(t, ledgers, kind, ids)
-    # Top row per entity as an aggregate (partial aggregation, no sort of a
-    # career): highest rating, NULL below all, then the earliest period and
-    # contest. Negated period keys make "earliest" the maximum.
-    rank = F.struct(
-        F.col("rating").isNotNull(),
-        F.coalesce(F.col("rating"), F.lit(0.0)),
-        -F.col("season"),
-        -F.col("round"),
-        -F.col("contest_id"),
+    # Top row per entity; the rank filter lets Spark keep one row per entity
+    # and task before the shuffle.
+    best = Window.partitionBy("league_id", key).orderBy(
+        F.desc_nulls_last("rating"), "season", "round", "contest_id"
     )
-    payload = [c for c in rows.columns if c not in ("league_id", key)]
-    best = rows.groupBy("league_id", key).agg(F.max_by(F.struct(*payload), rank).alias("_top"))
-    top = best.select("league_id", key, *[F.col(f"_top.{c}").alias(c) for c in payload])
+    top = rows.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") == 1)
     race = links.race_link(F.col("league_id"), F.col("season"), F.col("round")).alias("race_link")
     common = [
         "league_id",
@@ -209,7 +206,8 @@ def stint_history(t: Tables, ledgers: DataFrame, kind: str, ids=None, partner_id
     rows = _stint_rows(t, ledgers, kind, ids, partner_ids)
     per = "competitor_id" if kind == "team" else "team_id"
     other = "team_id" if kind == "team" else "competitor_id"
-    out = numbered(rows, ["league_id", per], ["season", "round"], [other, "contest_id"])
+    order = Window.partitionBy("league_id", per).orderBy("season", "round", other, "contest_id")
+    out = rows.withColumn("contest_order", F.row_number().over(order))
     return out.select(
         "league_id",
         "competitor_id",
