@@ -257,6 +257,7 @@ def replay_rows(
     ledger: DataFrame,
     cfg: RatingConfig = DEFAULT,
     seeds: DataFrame | None = None,
+    staged: bool = False,
 ) -> DataFrame:
     """Rate prepared entries and ledger rows, choosing a route per league.
 
@@ -264,9 +265,10 @@ def replay_rows(
     league; larger ones go through the distributed period loop. The prepared
     inputs are written once to the checkpoint folder, so the size check (one
     small aggregate with a row per league) and the replay read them instead of
-    preparing them twice.
+    preparing them twice; ``staged=True`` says the caller already did so.
     """
-    entries, ledger = stage_inputs(spark, entries, ledger)
+    if not staged:
+        entries, ledger = stage_inputs(spark, entries, ledger)
     sizes = league_sizes(entries, ledger)
     hot = sorted(league for league, rows in sizes.items() if rows > cfg.max_fold_rows)
     if not hot:
