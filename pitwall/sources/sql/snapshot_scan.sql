@@ -1,0 +1,2 @@
+-- Results rows read back from the per-league snapshots: every source row.
+SELECT contest_id, league_id, competitor_id, team_id, position, position_text, shared, grid, laps, time_text, gap_millis, points, reason_retired, received_at FROM results

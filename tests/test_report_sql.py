@@ -16,7 +16,8 @@ from pitwall.reference_sql import ledger_reference_sql
 from pitwall.session import new_work_dir
 
 TABLES = ("results", "contests", "competitors", "teams", "series")
-SQL = ledger_reference_sql()
+# Reports whose job needs stand-in input are checked with the entry points.
+SQL = {name: sql for name, sql in ledger_reference_sql().items() if hasattr(jobs, name)}
 
 
 def _key(row):
