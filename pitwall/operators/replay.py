@@ -33,6 +33,9 @@ from pitwall.operators.prepare import LEDGER_COLUMNS, ledger_rows, rating_entrie
 from pitwall.session import new_work_dir
 from pitwall.sources.tables import Tables, load_tables
 
+# Period-loop steps between writes of the full state table.
+STATE_EVERY = 8
+
 ENTRY_COLUMNS = ["league_id", "contest_id", "season", "round", "competitor_id", "team_id", "position"]
 ROW_COLUMNS = ["kind", "league_id", "entity_id", "contest_id", "season", "round"]
 
@@ -195,10 +198,10 @@ def replay_period_loop(
     """Advance all leagues of the inputs one period per distributed step.
 
     Inputs are written once, partitioned by step, so each step's scan reads
-    only its own period. State and finished rows are written per step under a
-    fresh folder: lineage stays one step deep, a lost executor recomputes at
-    most one step, and a step's output folder is replaced as a whole, so a
-    re-run step writes the same rows.
+    only its own period. Finished rows are written per step and the full state
+    table every ``STATE_EVERY`` steps, under a fresh folder: lineage stays a few
+    steps deep, a lost executor recomputes at most those steps, and a step's
+    output folder is replaced as a whole, so a re-run step writes the same rows.
     """
     work = new_work_dir(spark, "period-loop")
     periods = _numbered_periods(ledger)
@@ -217,15 +220,20 @@ def replay_period_loop(
     start.write.parquet(state_path)
     all_entries = spark.read.parquet(f"{work}/entries")
     all_rows = spark.read.parquet(f"{work}/rows")
+    state = spark.read.parquet(state_path)
     for step in range(1, steps + 1):
-        state = spark.read.parquet(state_path)
         e = all_entries.where(F.col("step") == step).select(*ENTRY_COLUMNS)
         r = all_rows.where(F.col("step") == step).select(*ROW_COLUMNS)
         out_path = f"{work}/out/step={step}"
         _step(spark, e, r, state, cfg).write.mode("overwrite").parquet(out_path)
         finished = spark.read.parquet(out_path)
-        state_path = f"{work}/state-{step}"
-        _advance(state, finished, cfg).write.parquet(state_path)
+        state = _advance(state, finished, cfg)
+        if step % STATE_EVERY == 0:
+            # The state is a chain of (anti-join, union) over committed step
+            # outputs; writing it every few steps keeps that chain short.
+            state_path = f"{work}/state-{step}"
+            state.write.parquet(state_path)
+            state = spark.read.parquet(state_path)
     if steps == 0:
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.parquet(f"{work}/out").select(*LEDGER_COLUMNS)
