@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import components
+from pitwall.llm.members import may_hold, member_filter
+from pitwall.llm.packing import bucket_count, packed, unpacked
 from pitwall.llm.tables import read, stage
 from pitwall.llm.tokens import SHINGLE_WORDS, mix, shingles, slices, words
 
@@ -35,8 +37,6 @@ BAND_GROWTH = 4
 #: Hashed counters that rank segments by how common they are; 1 MB, whatever the input's size.
 COUNTERS = 1 << 18
 BLOCKS = 64
-#: Bits of the filter that says which sets take part in candidate pairs.
-FILTER_BITS = 22
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -114,27 +114,23 @@ def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 def _shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(key, node, centre) for every index key that two or more different sets have."""
     common = _common_shingles(docs, size)
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(docs.sparkSession)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            keys, nodes, held = [], [], 0
+            keys, nodes = [], []
             for values in shingle_sets(batch["text"], size):
                 if len(values) and (node := _set_id(values)) not in seen:
                     seen.add(node)
                     keys.append(segment_keys(values, percent, common))
                     nodes.append(np.full(len(keys[-1]), node, np.int64))
-                    held += len(keys[-1])
-                if held > 1_000_000:
-                    yield _bucketed(np.concatenate(keys), np.concatenate(nodes), buckets)
-                    keys, nodes, held = [], [], 0
             if keys:
-                yield _bucketed(np.concatenate(keys), np.concatenate(nodes), buckets)
+                key = np.concatenate(keys)
+                yield packed((key % np.uint64(buckets)).astype(np.int64), buckets, keys=key, nodes=np.concatenate(nodes))
 
     def meet(table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-        nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64)
+        keys, nodes = unpacked(table, "keys", np.uint64), unpacked(table, "nodes", np.int64)
         order = np.argsort(keys)
         keys, nodes = keys[order], nodes[order]
         same = keys[1:] == keys[:-1]
@@ -151,36 +147,22 @@ def _shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
         centre = nodes[np.flatnonzero(heads)][group] if len(keys) else nodes
         return pa.table({"key": keys.view(np.int64)[~alone], "node": nodes[~alone], "centre": centre[~alone]})
 
-    packed = docs.select("text").mapInArrow(index, "bucket int, keys binary, nodes binary")
-    return stage(packed.groupBy("bucket").applyInArrow(meet, "key long, node long, centre long"), "shared-keys")
-
-
-def _bucketed(keys: np.ndarray, nodes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Keys and their nodes packed into one row for each bucket of keys."""
-    at = (keys % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(at, kind="stable")
-    cuts = np.searchsorted(at[order], np.arange(buckets + 1))
-    keys, nodes = keys[order], nodes[order]
-    full = np.flatnonzero(np.diff(cuts))
-    pack = lambda x: pa.array([x[cuts[i] : cuts[i + 1]].tobytes() for i in full], pa.binary())
-    return pa.record_batch({"bucket": full.astype(np.int32), "keys": pack(keys), "nodes": pack(nodes)})
+    indexed = docs.select("text").mapInArrow(index, "bucket int, keys binary, nodes binary")
+    return stage(indexed.groupBy("bucket").applyInArrow(meet, "key long, node long, centre long"), "shared-keys")
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
-    # A fixed-size filter keeps the sets of other documents out of the shuffle; what it lets through by chance is dropped by the join.
-    spots = pairs.select(F.explode(F.array("a", "b")).alias("n")).select(F.shiftrightunsigned("n", 64 - FILTER_BITS).cast("int").alias("n")).distinct().toArrow()
-    wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[np.asarray(spots["n"])] = True
-    wanted = np.packbits(wanted)
+    # Sets of other documents stay out of the shuffle.
+    wanted = member_filter(pairs.select(F.explode(F.array("a", "b")).alias("node")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        want, seen = np.unpackbits(wanted).astype(bool), set()
+        seen: set[int] = set()
         for batch in batches:
             found = []
             for values in shingle_sets(batch["text"], size):
                 node = _set_id(values)
-                if len(values) and want[(node % (1 << 64)) >> (64 - FILTER_BITS)] and node not in seen:
+                if len(values) and node not in seen and may_hold(wanted, np.array([node]))[0]:
                     seen.add(node)
                     found.append((node, values.tobytes()))
             yield pa.record_batch({"node": pa.array([x for x, _ in found], pa.int64()), "shingles": pa.array([x for _, x in found], pa.binary())})

@@ -7,7 +7,7 @@ few NumPy passes, and then scrambled. Null texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 SPACED = ~_SPACE
 #: Bytes of words made of ASCII letters and digits and of any non-ASCII character.
 LETTERS = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64) + np.uint64(1)
+_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -47,6 +47,13 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
+def running_hash(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes any ranges (starts, ends) of ``values``; equal ranges have equal hashes."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(values)), out=sums[1:])
+    return lambda start, end: (sums[end] - sums[start]) * _power(_INVERSE, len(values) + 1)[start]
+
+
 class Texts(NamedTuple):
     """Consecutive documents: rows first..last of a batch, their bytes and where each begins."""
 
@@ -89,10 +96,7 @@ def words(texts: Texts, word_bytes: np.ndarray = SPACED) -> Words:
     after[edges[edges > 0] - 1] = False
     start = np.flatnonzero(inside[1:-1] & ~before)
     end = np.flatnonzero(inside[1:-1] & ~after) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LOWER[data] * _power(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _power(_INVERSE, len(data) + 1)[start])
-    return Words(np.searchsorted(offsets, start, "right") - 1, start, end, hashes)
+    return Words(np.searchsorted(offsets, start, "right") - 1, start, end, mix(running_hash(_LOWER[data])(start, end)))
 
 
 def shingles(found: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
