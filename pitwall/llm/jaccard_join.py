@@ -8,7 +8,8 @@ whole segment among any (differences + 1) that both rank first. Each document
 therefore indexes only that many of its segments, the rarest first: ranks come
 from hashed counts over all documents, so segments of widely shared passages are
 passed over. Sets of a few shingles index their one-deletion neighbourhoods
-instead. Every candidate pair is verified on the whole sets.
+instead. A pair whose sets already differ too much in how many shingles fall on
+each of a few counters is dropped; every other one is verified on the whole sets.
 
 Equal sets are one node throughout, identified by a 64-bit hash, so copies never
 meet as pairs. Shingles are compared by 64-bit hashes.
@@ -37,6 +38,8 @@ BAND_GROWTH = 4
 #: Hashed counters that rank segments by how common they are; 1 MB, whatever the input's size.
 COUNTERS = 1 << 18
 BLOCKS = 64
+#: Counters of a set's outline, from which the least possible difference of two sets follows.
+OUTLINE = 128
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -53,6 +56,11 @@ def _set_id(values: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
+def _outline(values: np.ndarray) -> bytes:
+    counts = np.bincount((values >> np.uint64(8)).astype(np.int64) % OUTLINE, minlength=OUTLINE)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _bands(percent: int, largest: int) -> Iterator[tuple[int, int]]:
     """(smallest, largest) size of each band up to a set of ``largest`` shingles."""
     low, high = 1, TINY
@@ -151,6 +159,66 @@ def _shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return stage(indexed.groupBy("bucket").applyInArrow(meet, "key long, node long, centre long"), "shared-keys")
 
 
+def _close(n: np.ndarray, x: np.ndarray, m: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of sizes n and m with outlines x and y can be similar enough."""
+    return np.abs(x.astype(np.int16) - y).sum(axis=1) <= (100 - percent) * (n + m) // (100 + percent)
+
+
+def _plausible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their outlines don't rule out."""
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, OUTLINE) for c in ("x", "y"))
+            yield batch.select(["a", "b"]).filter(pa.array(_close(np.asarray(batch["n"]), x, np.asarray(batch["m"]), y, percent)))
+
+    side = lambda node, n, outline: outlines.select(F.col("node").alias(node), F.col("n_shingles").alias(n), F.col("outline").alias(outline))
+    return stage(pairs.join(side("a", "n", "x"), "a").join(side("b", "m", "y"), "b").mapInArrow(close, "a long, b long"), "plausible-pairs")
+
+
+def _across(shared: DataFrame, roots: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """Plausible pairs of one key that are still in different components and haven't been tried.
+
+    Keys with the same members are gone through once. Members are compared by
+    outline where they meet, and only plausible pairs leave the task.
+    """
+    placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members"))
+    once = keys.where("low <> high and n > 2").groupBy("members", "n").agg(F.min("key").alias("key")).select("key")
+    members = placed.join(once, "key").join(outlines, "node").select("key", "node", "centre", "root", "n_shingles", "outline")
+
+    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        key, node, centre, root, n = (np.asarray(rows[c]) for c in ("key", "node", "centre", "root", "n_shingles"))
+        outline = np.frombuffer(b"".join(rows["outline"].to_pylist()), np.uint8).reshape(-1, OUTLINE)
+        last = np.r_[np.flatnonzero(key[1:] != key[:-1]) + 1, len(key)]
+        last = last[np.searchsorted(last, np.arange(len(key)), "right")]
+        found = [np.zeros((0, 2), np.int64)]
+        for i in np.flatnonzero(node != centre):
+            # Sorted by size: larger sets follow until they are too large.
+            end = i + 1 + np.searchsorted(n[i + 1 : last[i]], n[i] * 100 // percent, "right")
+            other = np.arange(i + 1, end)
+            other = other[(root[other] != root[i]) & (node[other] != centre[i])]
+            other = other[_close(n[i], outline[i], n[other], outline[other], percent)] if len(other) else other
+            found.append(np.stack([np.full(len(other), node[i]), node[other]], axis=1))
+        found = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+        yield pa.record_batch({"a": found[:, 0].copy(), "b": found[:, 1].copy()})
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            key = np.asarray(rows["key"])
+            cut = int(np.searchsorted(key, key[-1])) if len(key) else 0
+            held = rows.slice(cut)  # the last key may go on in the next batch
+            if cut:
+                yield from pairs(rows.slice(0, cut))
+        if held is not None and len(held):
+            yield from pairs(held)
+
+    return stage(members.repartition("key").sortWithinPartitions("key", "n_shingles").mapInArrow(near, "a long, b long").distinct(), "open-pairs")
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
     # Sets of other documents stay out of the shuffle.
@@ -194,25 +262,19 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(v), _set_id(v) if len(v) else None) for v in shingle_sets(batch["text"], size)]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array([n for n, _ in found], pa.int64()), "node": pa.array([x for _, x in found], pa.int64())})
+            found = [(len(v), _set_id(v) if len(v) else None, _outline(v)) for v in shingle_sets(batch["text"], size)]
+            n, node, outline = zip(*found) if found else ((), (), ())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array(n, pa.int64()), "node": pa.array(node, pa.int64()), "outline": pa.array(outline, pa.binary())})
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = stage(docs.mapInArrow(members, "doc_id long, n_shingles long, node long"), "shingle-sets")
+    rows = stage(docs.mapInArrow(members, "doc_id long, n_shingles long, node long, outline binary"), "shingle-sets")
+    outlines = rows.where("node is not null").select("node", "n_shingles", "outline").dropDuplicates(["node"])
     shared = _shared_keys(docs, size, percent)
-    first = _verified(docs, shared.where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), size, percent)
+    stars = shared.where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    first = _verified(docs, _plausible(stars, outlines, percent), size, percent)
     roots = stage(components(first), "components")
-    # What is left: keys that still join different components. All pairs across them are tried but those tried before.
-    placed = shared.join(roots, "node", "left").select("key", "node", "centre", F.coalesce("root", "node").alias("root"))
-    split = placed.groupBy("key").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a <> _b").select("key")
-    open_keys = stage(placed.join(split, "key", "left_semi"), "open-keys")
-    left, right = open_keys.alias("l"), open_keys.alias("r")
-    across = (
-        left.join(right, F.col("l.key") == F.col("r.key"))
-        .where("l.node < r.node and l.root <> r.root and l.node <> l.centre and r.node <> r.centre")
-        .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
-    )
-    across = stage(across, "open-pairs")
+    # What is left: keys that still join different components.
+    across = _across(shared, roots, outlines, percent)
     if not across.isEmpty():
         second = _verified(docs, across, size, percent)
         roots = stage(components(first.union(second)), "components")
