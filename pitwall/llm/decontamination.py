@@ -43,7 +43,8 @@ def word_hashes(text: Column) -> Column:
 def shingle_rows(texts: DataFrame, keys: list[str], size: int = SHINGLE_WORDS) -> DataFrame:
     """(keys, at, shingle) for every run of ``size`` words of ``texts`` (keys, text)."""
     rows = texts.select(*keys, word_hashes(F.col("text")).alias("_w"))
-    rows = rows.select(*keys, "_w", F.posexplode("_w").alias("at", "_first"))
+    # The outer form, as Spark would tokenise twice to filter out empty arrays before the plain one.
+    rows = rows.select(*keys, "_w", F.posexplode_outer("_w").alias("at", "_first"))
     parts = [F.col("_first"), *(F.get("_w", F.col("at") + k) for k in range(1, size))]
     return rows.where((F.col("at") <= F.size("_w") - size) | (F.col("at") == 0)).select(*keys, "at", F.xxhash64(*parts).alias("shingle"))
 

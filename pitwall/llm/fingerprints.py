@@ -19,6 +19,8 @@ from pitwall.llm.ordering import with_next
 from pitwall.llm.tables import read, stage
 
 SAMPLES = 16
+#: Parts that texts are dealt into for each shuffle partition.
+PARTS = 4
 _BITS = 21
 
 
@@ -49,7 +51,7 @@ def sample_texts(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> D
     """
     hashed = F.transform(F.split(F.btrim("text", F.lit(" \t\n\x0b\x0c\r")), r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w))
     pairs = (
-        texts.select(*keys, hashed.alias("_w")).select(*keys, "_w", F.posexplode("_w").alias("_at", "_word"))
+        texts.select(*keys, hashed.alias("_w")).select(*keys, "_w", F.posexplode_outer("_w").alias("_at", "_word"))
         .select(*keys, F.xxhash64(F.coalesce(F.get("_w", F.col("_at") - 1), F.lit(0)), "_word").alias("_term"))
     )
     weighted = pairs.groupBy(*keys, "_term").agg(F.log(F.count("*")).alias("_weight"))
@@ -75,8 +77,11 @@ def edited_fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     empty, and all texts without words share one fingerprint. Of rows with the
     same doc_id the smallest text counts; rows without one are left out.
     """
-    texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.coalesce("text", F.lit(""))).alias("text"))
-    lengths = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.coalesce("text", F.lit(""))).alias("text")).select("doc_id", F.length("text").alias("_n"))
+    # Small parts, so that the word pairs of a part can be counted in memory.
+    parts = PARTS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = known.repartition(parts, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+    lengths = known.groupBy("doc_id").agg(F.min(F.struct("text", F.length("text").alias("n"))).alias("s")).select("doc_id", F.col("s.n").alias("_n"))
     links = stage(with_next(lengths, "doc_id", "next_id"), "next-documents")
     # The start of each document, sent to the one before it.
     starts = (

@@ -2,8 +2,8 @@
 
 A task that would send millions of narrow rows packs them into one binary row for
 each bucket instead. ``groupBy("bucket").applyInArrow`` then brings a bucket's
-parts together. The session's number of shuffle partitions sets how many buckets
-there are, and so how much a bucket holds.
+parts together. There are a few buckets for each of the session's shuffle
+partitions, so that partitions come out even.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 
 def bucket_count(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def packed(bucket: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
