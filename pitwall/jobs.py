@@ -47,11 +47,8 @@ def rating_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_replay_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both ledgers, every league folded in its own task."""
-    from pitwall.operators.replay import replay_by_league, replay_inputs
-
-    t = load_tables(spark, data_dir)
-    return commit_ledgers(spark, replay_by_league(*replay_inputs(t), DEFAULT))
+    """Both ledgers, replayed anew: each league in its own task unless it is too large for one."""
+    return commit_ledgers(spark, replay_ledgers(spark, load_tables(spark, data_dir), DEFAULT))
 
 
 def rating_replay_quantized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,8 +322,9 @@ def result_quarantine(spark, data_dir):
     t = load_tables(spark, data_dir)
     work = new_work_dir(spark, "quarantine")
     # One job writes both tables: <work>/table=clean and <work>/table=quarantine.
-    quality.quarantine_rows(t).write.partitionBy("table").parquet(work)
-    return spark.read.parquet(f"{work}/table=quarantine")
+    rows = quality.quarantine_rows(t)
+    rows.write.partitionBy("table").parquet(work)
+    return spark.read.schema(rows.schema).parquet(work).where(F.col("table") == "quarantine").drop("table")
 
 
 def unrated_entries(spark, data_dir):

@@ -31,10 +31,12 @@ from pitwall.functions import scoring
 from pitwall.operators.fold import LEDGER_SCHEMA, fold_league
 from pitwall.operators.prepare import LEDGER_COLUMNS, ledger_rows, rating_entries
 from pitwall.session import new_work_dir
-from pitwall.sources.tables import Tables, load_tables
+from pitwall.sources.tables import SCHEMAS, Tables, load_tables
 
 # Period-loop steps between writes of the full state table.
 STATE_EVERY = 8
+# Most files the period loop writes for one step's inputs.
+FILES_PER_STEP = 8
 
 ENTRY_COLUMNS = ["league_id", "contest_id", "season", "round", "competitor_id", "team_id", "position"]
 ROW_COLUMNS = ["kind", "league_id", "entity_id", "contest_id", "season", "round"]
@@ -205,12 +207,13 @@ def replay_period_loop(
     """
     work = new_work_dir(spark, "period-loop")
     periods = _numbered_periods(ledger)
-    entries.select(*ENTRY_COLUMNS).join(periods, ["league_id", "season", "round"]).write.partitionBy(
-        "step"
-    ).parquet(f"{work}/entries")
-    ledger.select(*ROW_COLUMNS).join(periods, ["league_id", "season", "round"]).write.partitionBy(
-        "step"
-    ).parquet(f"{work}/rows")
+    stepped = {}
+    for name, rows, columns in (("entries", entries, ENTRY_COLUMNS), ("rows", ledger, ROW_COLUMNS)):
+        rows = rows.select(*columns).join(periods, ["league_id", "season", "round"])
+        # Dealt by step, so that a step has at most FILES_PER_STEP files.
+        part = F.pmod(F.xxhash64("contest_id"), F.lit(FILES_PER_STEP))
+        rows.repartition("step", part).write.partitionBy("step").parquet(f"{work}/{name}")
+        stepped[name] = spark.read.schema(rows.schema).parquet(f"{work}/{name}")
     steps = periods.agg(F.max("step")).first()[0] or 0
 
     state_path = f"{work}/state-0"
@@ -218,25 +221,23 @@ def replay_period_loop(
     if start is None:
         start = spark.createDataFrame([], SEED_SCHEMA)
     start.write.parquet(state_path)
-    all_entries = spark.read.parquet(f"{work}/entries")
-    all_rows = spark.read.parquet(f"{work}/rows")
-    state = spark.read.parquet(state_path)
+    state = spark.read.schema(SEED_SCHEMA).parquet(state_path)
     for step in range(1, steps + 1):
-        e = all_entries.where(F.col("step") == step).select(*ENTRY_COLUMNS)
-        r = all_rows.where(F.col("step") == step).select(*ROW_COLUMNS)
+        e = stepped["entries"].where(F.col("step") == step).select(*ENTRY_COLUMNS)
+        r = stepped["rows"].where(F.col("step") == step).select(*ROW_COLUMNS)
         out_path = f"{work}/out/step={step}"
         _step(spark, e, r, state, cfg).write.mode("overwrite").parquet(out_path)
-        finished = spark.read.parquet(out_path)
+        finished = spark.read.schema(LEDGER_SCHEMA).parquet(out_path)
         state = _advance(state, finished, cfg)
         if step % STATE_EVERY == 0:
             # The state is a chain of (anti-join, union) over committed step
             # outputs; writing it every few steps keeps that chain short.
             state_path = f"{work}/state-{step}"
             state.write.parquet(state_path)
-            state = spark.read.parquet(state_path)
+            state = spark.read.schema(SEED_SCHEMA).parquet(state_path)
     if steps == 0:
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.parquet(f"{work}/out").select(*LEDGER_COLUMNS)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{work}/out").select(*LEDGER_COLUMNS)
 
 
 def league_sizes(entries: DataFrame, ledger: DataFrame) -> dict:
@@ -256,7 +257,10 @@ def stage_inputs(spark: SparkSession, entries: DataFrame, ledger: DataFrame) ->
     work = new_work_dir(spark, "prepared")
     entries.select(*ENTRY_COLUMNS).write.parquet(f"{work}/entries")
     ledger.select(*ROW_COLUMNS).write.parquet(f"{work}/rows")
-    return spark.read.parquet(f"{work}/entries"), spark.read.parquet(f"{work}/rows")
+    return (
+        spark.read.schema(entries.select(*ENTRY_COLUMNS).schema).parquet(f"{work}/entries"),
+        spark.read.schema(ledger.select(*ROW_COLUMNS).schema).parquet(f"{work}/rows"),
+    )
 
 
 def replay_rows(
@@ -303,23 +307,39 @@ def commit_ledgers(spark: SparkSession, ledgers: DataFrame, path: str | None = N
     """Write both ledgers in one job (one commit) and read them back."""
     path = path or new_work_dir(spark, "ledgers")
     ledgers.select(*LEDGER_COLUMNS).write.partitionBy("kind").parquet(path)
-    return spark.read.parquet(path).select(*LEDGER_COLUMNS)
+    return read_ledgers(spark, path)
+
+
+def read_ledgers(spark: SparkSession, path: str) -> DataFrame:
+    """Committed ledgers; the declared schema also covers ledgers without rows."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_COLUMNS)
 
 
 _COMMITTED: dict = {}
 
 
+def _source_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes whenever a source file of the folder is added, removed or rewritten."""
+    files = None
+    for name in SCHEMAS:
+        meta = spark.read.parquet(f"{data_dir}/{name}.parquet").select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        )
+        files = meta if files is None else files.union(meta)
+    return tuple(files.distinct().agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
+
+
 def replayed_ledgers(spark: SparkSession, data_dir: str, cfg: RatingConfig = DEFAULT) -> DataFrame:
-    """Committed ledgers of a data folder, replayed once per session and config.
+    """Committed ledgers of a data folder, replayed once per session, config and state of its files.
 
     Every report reads ledgers; replaying them per report would repeat the
     sequential part of the work, so the committed table is reused.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), cfg)
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _source_version(spark, data_dir), cfg)
     path = _COMMITTED.get(key)
     if path is None:
         t = load_tables(spark, data_dir)
         path = new_work_dir(spark, "ledgers")
         commit_ledgers(spark, rating_replay(spark, t, cfg), path)
         _COMMITTED[key] = path
-    return spark.read.parquet(path).select(*LEDGER_COLUMNS)
+    return read_ledgers(spark, path)

@@ -206,8 +206,8 @@ def stint_history(t: Tables, ledgers: DataFrame, kind: str, ids=None, partner_id
     rows = _stint_rows(t, ledgers, kind, ids, partner_ids)
     per = "competitor_id" if kind == "team" else "team_id"
     other = "team_id" if kind == "team" else "competitor_id"
-    order = Window.partitionBy("league_id", per).orderBy("season", "round", other, "contest_id")
-    out = rows.withColumn("contest_order", F.row_number().over(order))
+    # A team's rows grow with the competitors it fields, so no window spans them all.
+    out = numbered(rows, ["league_id", per], ["season", "round"], [other, "contest_id"])
     return out.select(
         "league_id",
         "competitor_id",

@@ -66,6 +66,10 @@ def snapshot_load(spark: SparkSession, source_dir: str, base_dir: str) -> DataFr
     return read_table(spark, f"{version}/results", "results")
 
 
+# Most files a published ledger has for one season.
+FILES_PER_SEASON = 8
+
+
 def publish_tables(spark: SparkSession, t: Tables, ledgers: DataFrame, out_dir: str) -> DataFrame:
     """Write the six serving tables, register them as views, return row counts.
 
@@ -90,11 +94,13 @@ def publish_tables(spark: SparkSession, t: Tables, ledgers: DataFrame, out_dir:
             "round",
             *MEASURES,
         )
+        # Dealt by season, so that a season has a few files however many tasks wrote it.
+        rows = rows.repartition("season", F.pmod(F.xxhash64("contest_id"), F.lit(FILES_PER_SEASON)))
         rows.write.partitionBy("season").parquet(f"{out_dir}/{kind}_ledger")
-        tables[f"{kind}_ledger"] = None
+        tables[f"{kind}_ledger"] = rows
     counts = []
     for name in tables:
-        df = spark.read.parquet(f"{out_dir}/{name}")
+        df = spark.read.schema(tables[name].schema).parquet(f"{out_dir}/{name}")
         df.createOrReplaceTempView(name)
         counts.append((name, df.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

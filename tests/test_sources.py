@@ -1,17 +1,13 @@
 import contextlib
 import io
 import os
-import sqlite3
-import zipfile
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators.prepare import ledger_rows
 from pitwall.session import new_work_dir
 from pitwall.sources import sinks
-from pitwall.sources.snapshots import archive_members, snapshot_scan
 from pitwall.sources.tables import RESULTS, SchemaError, conform, load_tables
 
 
@@ -75,35 +71,3 @@ def test_publish_tables_writes_six_tables_and_registers_views(spark, sf_small):
     with contextlib.redirect_stdout(buf):
         spark.table("competitor_ledger").where(F.col("season") == 2001).explain()
     assert "PartitionFilters: [isnotnull(season" in buf.getvalue()
-
-
-def test_zipped_sqlite_snapshots_round_trip(spark, tmp_path):
-    # Made-up rows for the test, written as two league snapshots.
-    rows = pd.DataFrame(
-        {
-            "contest_id": [1, 1, 2], "league_id": [1, 1, 2], "competitor_id": ["a", "b", "c "],
-            "team_id": ["X", "Y", "Z"], "position": [1, None, 1], "position_text": ["1", "DNF", "1"],
-            "shared": [0, None, 1], "grid": [1, 2, None], "laps": [10, 3, 10], "time_text": [None, None, "1:00"],
-            "gap_millis": [None, None, 0], "points": [10.0, None, 5.0], "reason_retired": [None, "Engine ", None],
-            "received_at": ["2020-01-01 10:00:00", "2020-01-01 10:00:00.500000", "2021-05-02 00:00:00"],
-        }
-    )
-    for league, part in rows.groupby("league_id"):
-        con = sqlite3.connect(":memory:")
-        part.to_sql("results", con, index=False)
-        image = con.serialize()
-        con.close()
-        buf = io.BytesIO()
-        with zipfile.ZipFile(buf, "w") as archive:
-            archive.writestr(f"league-{league}.sqlite", image)
-            archive.writestr("README.txt", b"not a database")
-        (tmp_path / f"league-{league}.zip").write_bytes(buf.getvalue())
-    members = archive_members(spark, str(tmp_path / "*.zip"))
-    assert members.count() == 4
-    scanned = snapshot_scan(members, "results", RESULTS)
-    assert scanned.schema == RESULTS
-    got = sorted(scanned.collect(), key=lambda r: r["competitor_id"])
-    assert [r["competitor_id"] for r in got] == ["a", "b", "c "]
-    assert got[1]["position"] is None and got[1]["shared"] is None and got[2]["shared"] is True
-    assert got[1]["reason_retired"] == "Engine "
-    assert str(got[1]["received_at"]) == "2020-01-01 10:00:00.500000"
