@@ -180,14 +180,19 @@ def _across(shared: DataFrame, roots: DataFrame, outlines: DataFrame, percent: i
     """Plausible pairs of one key that are still in different components and haven't been tried.
 
     Keys with the same members are gone through once. Members are compared by
-    outline where they meet, and only plausible pairs leave the task.
+    outline where they meet, and only plausible pairs leave the task. Keys around
+    one component go to one task, as they mostly bring up the same pairs.
     """
     placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members"))
     once = keys.where("low <> high and n > 2").groupBy("members", "n").agg(F.min("key").alias("key")).select("key")
-    members = placed.join(once, "key").join(outlines, "node").select("key", "node", "centre", "root", "n_shingles", "outline")
+    home = roots.select(F.col("node").alias("centre"), F.col("root").alias("home"))
+    members = (
+        placed.join(once, "key").join(outlines, "node").join(home, "centre", "left")
+        .select("key", "node", "centre", "root", "n_shingles", "outline", F.coalesce("home", "centre").alias("home"))
+    )
 
-    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    def pairs(rows: pa.Table) -> np.ndarray:
         key, node, centre, root, n = (np.asarray(rows[c]) for c in ("key", "node", "centre", "root", "n_shingles"))
         outline = np.frombuffer(b"".join(rows["outline"].to_pylist()), np.uint8).reshape(-1, OUTLINE)
         last = np.r_[np.flatnonzero(key[1:] != key[:-1]) + 1, len(key)]
@@ -200,11 +205,10 @@ def _across(shared: DataFrame, roots: DataFrame, outlines: DataFrame, percent: i
             other = other[(root[other] != root[i]) & (node[other] != centre[i])]
             other = other[_close(n[i], outline[i], n[other], outline[other], percent)] if len(other) else other
             found.append(np.stack([np.full(len(other), node[i]), node[other]], axis=1))
-        found = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-        yield pa.record_batch({"a": found[:, 0].copy(), "b": found[:, 1].copy()})
+        return np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, found = None, np.zeros((0, 2), np.int64)
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             rows = rows if held is None else pa.concat_tables([held, rows])
@@ -212,11 +216,12 @@ def _across(shared: DataFrame, roots: DataFrame, outlines: DataFrame, percent: i
             cut = int(np.searchsorted(key, key[-1])) if len(key) else 0
             held = rows.slice(cut)  # the last key may go on in the next batch
             if cut:
-                yield from pairs(rows.slice(0, cut))
+                found = np.unique(np.concatenate([found, pairs(rows.slice(0, cut))]), axis=0)
         if held is not None and len(held):
-            yield from pairs(held)
+            found = np.unique(np.concatenate([found, pairs(held)]), axis=0)
+        yield pa.record_batch({"a": found[:, 0].copy(), "b": found[:, 1].copy()})
 
-    return stage(members.repartition("key").sortWithinPartitions("key", "n_shingles").mapInArrow(near, "a long, b long").distinct(), "open-pairs")
+    return stage(members.repartition("home").sortWithinPartitions("key", "n_shingles").mapInArrow(near, "a long, b long").distinct(), "open-pairs")
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
