@@ -125,7 +125,7 @@ def test_personal_data_patterns_and_redaction(spark):
     docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
     spans = {r["doc_id"]: [text[s["start"] : s["end"]] for s in r["base"]] for r in find_personal_data(docs).collect()}
     assert spans == {1: ["a.b@mail.example.com", "10.0.0.255", "4111 1111 1111 1111", "+1 (555) 010-9999"], 2: [], 3: []}
-    clean = {r["doc_id"]: r["text"] for r in redact(docs).collect()}
+    clean = {r["doc_id"]: r["text"] for r in redact(docs.selectExpr("*", "'kept' AS spans")).where("spans = 'kept'").collect()}
     assert clean == {1: "é [email] x [ip] y 10.0.0.256 z [card] t [phone].", 2: None, 3: ""}
 
 
