@@ -24,6 +24,8 @@ from pitwall.sources.tables import load_tables
 # Default parameters of the parameterized reports.
 CONTEST_SEASON = 2001
 CONTEST_ROUND = 2
+LEADERBOARD_SEASON = 2015
+LEADERBOARD_ROUND = 10
 COMPARED_COMPETITORS = ("lic-000-000000", "lic-000-000001", "lic-000-000002")
 COMPARED_TEAMS = ("club-000-000", "club-000-001")
 FRONTIER_CUTOFF = dt.datetime(2026, 1, 1)
@@ -298,6 +300,16 @@ def current_leaderboard(spark, data_dir):
     return reports.current_leaderboard(replayed_ledgers(spark, data_dir), initial=DEFAULT.initial)
 
 
+def league_leaderboard_at(spark, data_dir):
+    t = load_tables(spark, data_dir)
+    ledgers = replayed_ledgers(spark, data_dir)
+    return reports.leaderboard_at(t, ledgers, LEADERBOARD_SEASON, LEADERBOARD_ROUND, DEFAULT.initial)
+
+
+def rating_volatility(spark, data_dir):
+    return reports.rating_volatility(replayed_ledgers(spark, data_dir))
+
+
 def season_champions(spark, data_dir):
     return _report(reports.season_champions)(spark, data_dir)
 
@@ -327,6 +339,20 @@ def result_quarantine(spark, data_dir):
     return spark.read.schema(rows.schema).parquet(work).where(F.col("table") == "quarantine").drop("table")
 
 
+def result_id_repair(spark, data_dir):
+    """Write the results with repaired ids; returns the ids that were looked at."""
+    t = load_tables(spark, data_dir)
+    work = new_work_dir(spark, "id-repair")
+    repairs = quality.id_repairs(t.results, t.competitors, t.teams)
+    repairs.write.parquet(f"{work}/repairs")
+    repairs = spark.read.schema(repairs.schema).parquet(f"{work}/repairs")
+    quality.repair_ids(t.results, repairs).write.parquet(f"{work}/results")
+    delivered, kept = t.results.count(), spark.read.schema(t.results.schema).parquet(f"{work}/results").count()
+    if delivered != kept:
+        raise RuntimeError(f"the repaired results have {kept} rows, not {delivered}")
+    return repairs
+
+
 def unrated_entries(spark, data_dir):
     return quality.unrated_entries(load_tables(spark, data_dir), replayed_ledgers(spark, data_dir))
 

@@ -212,3 +212,47 @@ def replay_frontier(t: Tables, cutoff: dt.datetime) -> DataFrame:
     return frontier.join(later, "league_id").select(
         "league_id", "season", "round", "new_rows", "periods_to_replay"
     )
+
+
+def _alike(name: str):
+    """What ids have in common that differ only by case or outer white space."""
+    return F.lower(F.regexp_replace(name, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
+
+
+def id_repairs(results: DataFrame, competitors: DataFrame, teams: DataFrame) -> DataFrame:
+    """Ids of results rows that no dimension row has, with the known id they stand for.
+
+    ``known_id`` is set only when exactly one known id of the league is alike.
+    NULL ids are left out.
+    """
+    known = competitors.select(F.lit("competitor").alias("kind"), "league_id", F.col("competitor_id").alias("known_id")).union(
+        teams.select(F.lit("team"), "league_id", "team_id")
+    ).distinct()
+    written = (
+        results.select("league_id", F.expr("stack(2, 'competitor', competitor_id, 'team', team_id) as (kind, written_id)"))
+        .where("written_id is not null")
+        .groupBy("kind", "league_id", "written_id").agg(F.count("*").alias("result_rows"))
+        .join(known.withColumnRenamed("known_id", "written_id"), ["kind", "league_id", "written_id"], "left_anti")
+    )
+    candidates = known.groupBy("kind", "league_id", _alike("known_id").alias("_alike")).agg(
+        F.count("known_id").alias("candidates"), F.min("known_id").alias("known_id")
+    )
+    return written.withColumn("_alike", _alike("written_id")).join(candidates, ["kind", "league_id", "_alike"], "left").select(
+        "kind",
+        "league_id",
+        "written_id",
+        "result_rows",
+        F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("known_id")).alias("known_id"),
+    )
+
+
+def repair_ids(results: DataFrame, repairs: DataFrame) -> DataFrame:
+    """``results`` with known ids in place of the written ones; every row stays."""
+    out = results
+    for kind in ("competitor", "team"):
+        key = f"{kind}_id"
+        change = repairs.where((F.col("kind") == kind) & F.col("known_id").isNotNull())
+        change = change.select("league_id", F.col("written_id").alias(key), F.col("known_id").alias("_known"))
+        out = out.join(change, ["league_id", key], "left").withColumn(key, F.coalesce("_known", key)).drop("_known")
+    return out.select(*results.columns)

@@ -541,3 +541,60 @@ def season_champions(t: Tables, ledgers: DataFrame) -> DataFrame:
     ).join(names, ["league_id", "competitor_id"], "left").select(
         "league_id", "season", "competitor_id", "name", "rating", "rated_competitors"
     )
+
+
+def leaderboard_at(t: Tables, ledgers: DataFrame, season: int, round_: int, initial: float = 1000.0) -> DataFrame:
+    """Ratings and ranks of every entity of each league as they stood after one period.
+
+    The period need not exist in a league. Ratings equal to six decimals share a
+    rank. Ranks come from counts per distinct rating, added up within whole rating
+    points and then over those, so no task sorts a whole league.
+    """
+    until = F.struct("season", "round") <= F.struct(F.lit(season).alias("season"), F.lit(round_).alias("round"))
+    names = t.competitors.select(F.lit("competitor").alias("kind"), "league_id", F.col("competitor_id").alias("entity_id"), "name").union(
+        t.teams.select(F.lit("team"), "league_id", "team_id", "name")
+    )
+    state = rating_state(ledgers.where(until), initial).join(names, ["kind", "league_id", "entity_id"])
+    state = state.withColumn("_tie", F.round("rating", 6).cast("decimal(20,6)"))
+    group = ["kind", "league_id"]
+    ties = state.groupBy(*group, "_tie").agg(F.count("*").alias("_n")).withColumn("_point", F.floor("_tie"))
+    points = ties.groupBy(*group, "_point").agg(F.sum("_n").alias("_n"))
+    above = lambda within, by: F.coalesce(
+        F.sum("_n").over(Window.partitionBy(*within).orderBy(F.desc(by)).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    points = points.select(*group, "_point", above(group, "_point").alias("_above"))
+    ranks = ties.withColumn("_inside", above([*group, "_point"], "_tie")).join(points, [*group, "_point"])
+    ranks = ranks.select(*group, "_tie", (1 + F.col("_above") + F.col("_inside")).cast("long").alias("rank"))
+    return state.join(ranks, [*group, "_tie"]).select(
+        "kind", "league_id", "rank", "entity_id", "name", "rating", "rated", "season", "round", "contest_id"
+    )
+
+
+#: Ratings that spread this many times as much as the season's average are unstable.
+UNSTABLE_TIMES = 2.0
+
+
+def rating_volatility(ledgers: DataFrame, times: float = UNSTABLE_TIMES) -> DataFrame:
+    """Spread of the rating changes of every entity and season.
+
+    Unrated rows count in no measure. An entity is unstable when its volatility
+    exceeds ``times`` the average of its kind, league and season.
+    """
+    group = ["kind", "league_id", "season"]
+    spread = F.stddev_samp("change")
+    rows = ledgers.groupBy(*group, "entity_id").agg(
+        F.count("change").alias("rated_contests"),
+        F.when(spread < 1e-6, 0.0).otherwise(spread).alias("volatility"),
+        F.max(F.abs("change")).alias("largest_change"),
+    )
+    usual = rows.groupBy(*group).agg(F.avg("volatility").alias("_usual"))
+    return rows.join(usual, group).select(
+        "kind",
+        "league_id",
+        "entity_id",
+        "season",
+        "rated_contests",
+        "volatility",
+        "largest_change",
+        F.coalesce(F.col("volatility") > times * F.col("_usual"), F.lit(False)).alias("unstable"),
+    )
