@@ -38,6 +38,10 @@ BAND_GROWTH = 4
 #: Hashed counters that rank segments by how common they are; 1 MB, whatever the input's size.
 COUNTERS = 1 << 18
 BLOCKS = 64
+#: Members of a key that all others are compared with first.
+HUBS = 12
+#: Tasks that share the keys around one component.
+SPREAD = 4
 #: Counters of a set's outline, from which the least possible difference of two sets follows.
 OUTLINE = 128
 
@@ -120,7 +124,7 @@ def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(key, node, centre) for every index key that two or more different sets have."""
+    """(key, node, hubs) for every index key that two or more different sets have; hubs are some of its nodes."""
     common = _common_shingles(docs, size)
     buckets = bucket_count(docs.sparkSession)
 
@@ -144,19 +148,23 @@ def _shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
         same = keys[1:] == keys[:-1]
         kept = np.r_[False, same] | np.r_[same, False]
         keys, nodes = keys[kept], nodes[kept]
-        # The centre is the first by a scrambled id, so that the many keys of one group share it.
+        # Hubs are the first by a scrambled id, so that the many keys of one group share them.
         order = np.lexsort((mix(nodes.view(np.uint64)), keys))
         keys, nodes = keys[order], nodes[order]
         new = np.r_[True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])] if len(keys) else np.zeros(0, bool)
         keys, nodes = keys[new], nodes[new]
-        heads = np.r_[True, keys[1:] != keys[:-1]] if len(keys) else np.zeros(0, bool)
-        group = np.cumsum(heads) - 1
-        alone = np.bincount(group)[group] == 1 if len(keys) else heads
-        centre = nodes[np.flatnonzero(heads)][group] if len(keys) else nodes
-        return pa.table({"key": keys.view(np.int64)[~alone], "node": nodes[~alone], "centre": centre[~alone]})
+        first, last = np.searchsorted(keys, keys), np.searchsorted(keys, keys, "right") - 1
+        several = last > first
+        keys, nodes, first, last, all_nodes = keys[several], nodes[several], first[several], last[several], nodes
+        hubs = all_nodes[np.minimum(first[:, None] + np.arange(HUBS), last[:, None])]
+        return pa.table({
+            "key": keys.view(np.int64),
+            "node": nodes,
+            "hubs": pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * HUBS, hubs.ravel()),
+        })
 
     indexed = docs.select("text").mapInArrow(index, "bucket int, keys binary, nodes binary")
-    return stage(indexed.groupBy("bucket").applyInArrow(meet, "key long, node long, centre long"), "shared-keys")
+    return stage(indexed.groupBy("bucket").applyInArrow(meet, "key long, node long, hubs array<long>"), "shared-keys")
 
 
 def _close(n: np.ndarray, x: np.ndarray, m: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
@@ -181,28 +189,29 @@ def _across(shared: DataFrame, roots: DataFrame, outlines: DataFrame, percent: i
 
     Keys with the same members are gone through once. Members are compared by
     outline where they meet, and only plausible pairs leave the task. Keys around
-    one component go to one task, as they mostly bring up the same pairs.
+    one component go to a few tasks, as they mostly bring up the same pairs.
     """
-    placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    others = shared.where(~F.array_contains("hubs", F.col("node")))
+    placed = others.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members"))
-    once = keys.where("low <> high and n > 2").groupBy("members", "n").agg(F.min("key").alias("key")).select("key")
-    home = roots.select(F.col("node").alias("centre"), F.col("root").alias("home"))
+    once = keys.where("low <> high").groupBy("members", "n").agg(F.min("key").alias("key")).select("key")
+    home = roots.select(F.col("node").alias("hub"), F.col("root").alias("home"))
     members = (
-        placed.join(once, "key").join(outlines, "node").join(home, "centre", "left")
-        .select("key", "node", "centre", "root", "n_shingles", "outline", F.coalesce("home", "centre").alias("home"))
+        placed.withColumn("hub", F.col("hubs")[0]).join(once, "key").join(outlines, "node").join(home, "hub", "left")
+        .select("key", "node", "root", "n_shingles", "outline", F.xxhash64(F.coalesce("home", "hub"), F.pmod("key", F.lit(SPREAD))).alias("home"))
     )
 
     def pairs(rows: pa.Table) -> np.ndarray:
-        key, node, centre, root, n = (np.asarray(rows[c]) for c in ("key", "node", "centre", "root", "n_shingles"))
+        key, node, root, n = (np.asarray(rows[c]) for c in ("key", "node", "root", "n_shingles"))
         outline = np.frombuffer(b"".join(rows["outline"].to_pylist()), np.uint8).reshape(-1, OUTLINE)
         last = np.r_[np.flatnonzero(key[1:] != key[:-1]) + 1, len(key)]
         last = last[np.searchsorted(last, np.arange(len(key)), "right")]
         found = [np.zeros((0, 2), np.int64)]
-        for i in np.flatnonzero(node != centre):
+        for i in range(len(key)):
             # Sorted by size: larger sets follow until they are too large.
             end = i + 1 + np.searchsorted(n[i + 1 : last[i]], n[i] * 100 // percent, "right")
             other = np.arange(i + 1, end)
-            other = other[(root[other] != root[i]) & (node[other] != centre[i])]
+            other = other[root[other] != root[i]]
             other = other[_close(n[i], outline[i], n[other], outline[other], percent)] if len(other) else other
             found.append(np.stack([np.full(len(other), node[i]), node[other]], axis=1))
         return np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
@@ -275,7 +284,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     rows = stage(docs.mapInArrow(members, "doc_id long, n_shingles long, node long, outline binary"), "shingle-sets")
     outlines = rows.where("node is not null").select("node", "n_shingles", "outline").dropDuplicates(["node"])
     shared = _shared_keys(docs, size, percent)
-    stars = shared.where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    stars = shared.select("node", F.explode("hubs").alias("hub")).where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     first = _verified(docs, _plausible(stars, outlines, percent), size, percent)
     roots = stage(components(first), "components")
     # What is left: keys that still join different components.
