@@ -284,8 +284,7 @@ def contest_team_sheet(spark, data_dir):
 
 
 def completed_contests(spark, data_dir):
-    t = load_tables(spark, data_dir)
-    return reports.completed_contests(t, prepare.ledger_rows(t))
+    return reports.completed_contests(load_tables(spark, data_dir))
 
 
 def seasons(spark, data_dir):

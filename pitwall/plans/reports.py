@@ -345,13 +345,10 @@ def season_summary(t: Tables, ledgers: DataFrame, kind: str, season=None) -> Dat
     return detail.unionByName(total)
 
 
-def completed_contests(t: Tables, ledger_keys: DataFrame, season=None) -> DataFrame:
-    """Calendar of each league season up to its latest round with ledger rows."""
-    latest = (
-        _period(ledger_keys.where(F.col("kind") == "competitor"), season)
-        .groupBy("league_id", "season")
-        .agg(F.max("round").alias("_m"))
-    )
+def completed_contests(t: Tables, season=None) -> DataFrame:
+    """Calendar of each league season up to its latest round with results."""
+    played = _period(t.contests, season).join(t.results.select("contest_id"), "contest_id", "left_semi")
+    latest = played.groupBy("league_id", "season").agg(F.max("round").alias("_m"))
     dim = contest_dimension(t)
     out = dim.join(latest, ["league_id", "season"]).where(F.col("round") <= F.col("_m"))
     return out.select(
