@@ -1,8 +1,8 @@
 """Toxic passages by maximum-scoring segments over token log-odds.
 
-Each token weighs the log-odds of toxic against clean documents under a
-Dirichlet prior that follows the pooled token counts. Every other token costs a
-little. A linear scan finds all maximal segments of a text; the chance that a
+Each token whose share of toxic documents differs from the average, by a
+likelihood-ratio test, weighs its log-odds of toxic against clean documents,
+shrunk by a small prior. Every other token costs a little. A linear scan finds all maximal segments of a text; the chance that a
 clean text of the same length reaches its best segment follows an extreme-value
 law, and that chance is turned into a score from 0 to 1.
 
@@ -26,9 +26,9 @@ from pitwall.llm.tokens import LETTERS, slices, words
 
 #: Most labelled documents the model is fitted on, picked by a hash of their id.
 MAX_TRAINING_ROWS = 20_000
-#: Total weight of the Dirichlet prior, in token occurrences.
-PRIOR_TOKENS = 2_000.0
-#: Standard errors by which a token's log-odds must differ from 0 to carry its own weight.
+#: Documents of average toxicity that every token is taken to be in besides its own.
+PRIOR_DOCUMENTS = 1.0
+#: Standard errors by which a token's toxic share must differ from the average to carry its own weight.
 MIN_Z = 4.0
 #: Cost of every token without a weight of its own.
 GAP_COST = 0.05
@@ -118,11 +118,17 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def log_odds(toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-odds of toxic against clean and their z-scores, under a prior shaped like the pooled counts."""
-    prior = PRIOR_TOKENS * (toxic + clean) / max((toxic + clean).sum(), 1)
-    a, b = toxic + prior, clean + prior
-    delta = np.log(a / (a.sum() - a)) - np.log(b / (b.sum() - b))
-    return delta, delta / np.sqrt(1 / a + 1 / b)
+    """Shrunk log-odds of toxic against clean for each token, and the signed root of its likelihood ratio.
+
+    The ratio compares the token's own share of toxic documents with the average
+    share. Its root is read like a z-score, also where one of the counts is 0.
+    """
+    n, share = toxic + clean, toxic.sum() / max((toxic + clean).sum(), 1)
+    a, b = toxic + PRIOR_DOCUMENTS * share, clean + PRIOR_DOCUMENTS * (1 - share)
+    delta = np.log(a / max(toxic.sum(), 1)) - np.log(b / max(clean.sum(), 1))
+    part = lambda count, expected: count * np.log(np.where(count > 0, count, 1) / np.where(count > 0, expected, 1))
+    ratio = 2 * (part(toxic, n * share) + part(clean, n * (1 - share)))
+    return delta, np.sign(toxic - n * share) * np.sqrt(np.maximum(ratio, 0))
 
 
 def _decay(weights: np.ndarray, share: np.ndarray) -> float:

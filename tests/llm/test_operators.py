@@ -17,7 +17,7 @@ from pitwall.llm.personal_data import find_personal_data, redact
 from pitwall.llm.repeats import remove_repeats
 from pitwall.llm.suffixes import suffix_ranks
 from pitwall.llm.token_counts import context_limits
-from pitwall.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from pitwall.llm.toxicity import MIN_Z, fit_toxicity, log_odds, maximal_segments, score_toxicity
 from pitwall.llm.url_rules import judge_urls
 
 RNG = np.random.default_rng(7)
@@ -157,3 +157,10 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for run in (similar_documents, remove_repeats, edited_fingerprints, score_fluency, plan_mix, training_order, find_personal_data, redact):
         assert run(none).count() == 0
+def test_tokens_of_toxic_documents_only_carry_weight():
+    # The last token stands for all others.
+    weights, z = log_odds(np.array([21.0, 6.0, 1.0, 10_000.0]), np.array([0.0, 0.0, 0.0, 90_000.0]))
+    assert (z[:2] >= MIN_Z).all() and (np.abs(z[2:]) < MIN_Z).all()
+    assert weights[0] > weights[1] > weights[2] > 0
+
+
