@@ -1,11 +1,12 @@
-"""Document fingerprints by consistent weighted sampling.
+"""Document fingerprints by MinHash over counted word pairs.
 
-A text is a weighted set: its pairs of neighbouring words with their counts. For
-every hash function each pair draws gamma-distributed values that depend only on
-the pair, quantises its weight with them and gets a sampling key; the smallest key
-of the text is kept. Two texts keep the same key with a probability equal to
-their generalised Jaccard similarity (summed smaller over summed larger weights),
-so the share of equal keys estimates it.
+A text is a weighted set: its pairs of neighbouring words with their counts. A
+pair that occurs n times gives n elements, numbered from 1. For every sample each
+element gets a hash value, and the smallest value of the text is kept. Two texts
+keep the same value with a probability equal to their generalised Jaccard
+similarity (summed smaller over summed larger counts), so the share of equal
+samples estimates it; its standard error is at most 0.5 / sqrt(``SAMPLES``). The
+two halves of one 64-bit hash serve two samples.
 
 Only DataFrame functions are used, and a document is sampled where its text lies.
 """
@@ -18,29 +19,20 @@ from pyspark.sql import functions as F
 from pitwall.llm.ordering import with_next
 from pitwall.llm.tables import read, stage
 
-SAMPLES = 16
+SAMPLES = 64
 #: Parts that texts are dealt into for each shuffle partition.
 PARTS = 4
-_BITS = 21
+_HALF = 0xFFFFFFFF
 
 
-def _uniform(bits: Column, part: int) -> Column:
-    """A number between 0 and 1 from one of three 21-bit parts of a hash."""
-    piece = F.shiftrightunsigned(bits, part * _BITS).bitwiseAND(F.lit((1 << _BITS) - 1))
-    return (piece + F.lit(0.5)) / F.lit(float(1 << _BITS))
-
-
-def _keys(term: str, log_weight: str, samples: int) -> list[Column]:
-    """The logarithm of the term's sampling key under each hash function."""
-    keys = []
-    for i in range(samples):
-        a, b = F.xxhash64(term, F.lit(2 * i)), F.xxhash64(term, F.lit(2 * i + 1))
-        step = -F.log(_uniform(a, 0) * _uniform(a, 1))  # gamma(2, 1)
-        size = -F.log(_uniform(b, 0) * _uniform(b, 1))  # gamma(2, 1)
-        shift = _uniform(a, 2)
-        level = F.floor(F.col(log_weight) / step + shift)
-        keys.append(F.log(size) - step * (level - shift + 1))
-    return keys
+def _values(element: str, samples: int) -> list[Column]:
+    """The element's hash value for each sample."""
+    values = []
+    for i in range(0, samples, 2):
+        # An odd constant times i differs in many bits from one i to the next.
+        salted = F.xxhash64(F.col(element).bitwiseXOR(F.lit(i * 0x9E3779B97F4A7 + 1)))
+        values += [salted.bitwiseAND(F.lit(_HALF)), F.shiftrightunsigned(salted, 32)]
+    return values[:samples]
 
 
 def sample_texts(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
@@ -54,9 +46,10 @@ def sample_texts(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> D
         texts.select(*keys, hashed.alias("_w")).select(*keys, "_w", F.posexplode_outer("_w").alias("_at", "_word"))
         .select(*keys, F.xxhash64(F.coalesce(F.get("_w", F.col("_at") - 1), F.lit(0)), "_word").alias("_term"))
     )
-    weighted = pairs.groupBy(*keys, "_term").agg(F.log(F.count("*")).alias("_weight"))
-    least = [F.min(k).alias(f"_{i}") for i, k in enumerate(_keys("_term", "_weight", samples))]
-    return weighted.groupBy(*keys).agg(*least).select(*keys, F.array(*(F.col(f"_{i}") for i in range(samples))).alias("samples"))
+    counted = pairs.groupBy(*keys, "_term").agg(F.count("*").alias("_n"))
+    elements = counted.select(*keys, "_term", F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_k")).select(*keys, F.xxhash64("_term", "_k").alias("_element"))
+    least = [F.min(v).alias(f"_{i}") for i, v in enumerate(_values("_element", samples))]
+    return elements.groupBy(*keys).agg(*least).select(*keys, F.array(*(F.col(f"_{i}") for i in range(samples))).alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -66,7 +59,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 def as_text(samples: Column) -> Column:
     """The fingerprint as hexadecimal text, eight digits for each sample."""
-    return F.concat_ws("", F.transform(samples, lambda x: F.lpad(F.hex(F.xxhash64(x).bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")))
+    return F.concat_ws("", F.transform(samples, lambda x: F.lpad(F.hex(x), 8, "0")))
 
 
 def edited_fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:

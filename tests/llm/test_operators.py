@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from pitwall.llm.decontamination import find_items
-from pitwall.llm.fingerprints import edited_fingerprints
+from pitwall.llm.fingerprints import edited_fingerprints, likeness, sample_texts
 from pitwall.llm.jaccard_join import similar_documents
 from pitwall.llm.language_model import score_fluency
 from pitwall.llm.mixing import plan_mix, training_order
@@ -108,6 +108,18 @@ def test_fluency_prefers_pairs_seen_elsewhere(spark):
     got = {r["doc_id"]: r for r in score_fluency(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     assert math.isclose(got[1]["log_score"], math.log(1 / 3) + math.log(2 / 2) + math.log(1 / 2))
     assert got[4]["n_words"] == 0 and got[4]["mean_log_score"] is None
+def test_likeness_is_close_to_the_similarity_of_word_pair_counts(spark):
+    likenesses = []
+    for i in range(40):
+        texts = [" ".join(f"{i}w{k}" for k in range(n)) for n in (300, 240)]
+        likenesses.append((i, *texts))
+    pairs = spark.createDataFrame(likenesses, "i int, a string, b string")
+    a, b = (sample_texts(pairs.selectExpr("i", f"{c} AS text"), ["i"]).withColumnRenamed("samples", c) for c in "ab")
+    got = [r[0] for r in a.join(b, "i").select(likeness("a", "b")).collect()]
+    # The true similarity is 0.8.
+    assert len(got) == 40 and abs(np.mean(got) - 0.8) < 0.03 and np.sqrt(np.mean((np.array(got) - 0.8) ** 2)) < 0.07
+
+
 
 
 def test_mix_meets_its_targets(docs):
