@@ -64,10 +64,10 @@ def _stretches(column: pa.Array, docs: np.ndarray, length: int) -> Iterator[tupl
         at = np.arange(len(texts.data) - inner + 1)
         inner_hash = mix(hashed(at, at + inner))
         least = _sliding(np.minimum, inner_hash, width)
-        # Inner strings that are the smallest of some string, and those of them that come again within one.
+        # Inner strings that are the smallest of some string, and those of them that come again in it or right behind.
         held = _sliding(np.maximum, np.r_[np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)], width)
         smallest = np.flatnonzero(held == inner_hash)
-        again = np.flatnonzero((inner_hash[smallest][1:] == inner_hash[smallest][:-1]) & (np.diff(smallest) < width))
+        again = np.flatnonzero((inner_hash[smallest][1:] == inner_hash[smallest][:-1]) & (np.diff(smallest) <= width))
         doc = np.repeat(np.arange(len(sizes)), np.maximum(sizes - length + 1, 0))
         heads = np.r_[0, np.cumsum(np.maximum(sizes - length + 1, 0))]
         start = np.arange(len(doc)) - heads[doc] + texts.offsets[doc]

@@ -65,7 +65,7 @@ def test_similar_documents_equal_all_pairs(docs, rows):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
-def test_repeats_equal_a_scan_of_all_strings(docs, rows):
+def _assert_repeats_equal_a_scan(docs, rows):
     seen, want = set(), {}
     for i, text, *_ in rows:
         data, gone = (text or "").encode(), set()
@@ -78,6 +78,18 @@ def test_repeats_equal_a_scan_of_all_strings(docs, rows):
     assert got == want
 
 
+def test_repeats_equal_a_scan_of_all_strings(docs, rows):
+    _assert_repeats_equal_a_scan(docs, rows)
+
+
+def test_short_texts_of_one_repeated_line(spark):
+    # Five different lines of each length, as where a line's hashes are smallest matters.
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    lines = ["".join(RNG.choice(letters, n - 1)) + "\n" for n in (50, 51, 52) for _ in range(5)]
+    rows = [(i, 3 * line) for i, line in enumerate(lines)]
+    _assert_repeats_equal_a_scan(spark.createDataFrame(rows, "doc_id long, text string"), rows)
+
+
 def test_suffix_ranks_equal_a_plain_sort():
     for n in range(30):
         text = RNG.integers(1, 4, n)
@@ -96,18 +108,6 @@ def test_edited_texts_and_equal_fingerprints(docs, rows):
         assert 0 <= got[i]["near_next"] <= 1
 
 
-def test_benchmark_items_are_found_in_long_texts(spark, rows):
-    items = [(1, _text(30)), (2, _text(200)), (3, None), (4, "")]
-    placed = [(1, f"{_text(3000)} {items[0][1]} {_text(3000)}"), (2, items[1][1]), (3, _text(50)), (4, None)]
-    found = find_items(spark.createDataFrame(placed, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
-    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 1), (2, 2)}
-
-
-def test_fluency_prefers_pairs_seen_elsewhere(spark):
-    texts = [(1, "the cat sat"), (2, "the cat sat"), (3, "sat the cat"), (4, None)]
-    got = {r["doc_id"]: r for r in score_fluency(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
-    assert math.isclose(got[1]["log_score"], math.log(1 / 3) + math.log(2 / 2) + math.log(1 / 2))
-    assert got[4]["n_words"] == 0 and got[4]["mean_log_score"] is None
 def test_likeness_is_close_to_the_similarity_of_word_pair_counts(spark):
     likenesses = []
     for i in range(40):
@@ -120,6 +120,18 @@ def test_likeness_is_close_to_the_similarity_of_word_pair_counts(spark):
     assert len(got) == 40 and abs(np.mean(got) - 0.8) < 0.03 and np.sqrt(np.mean((np.array(got) - 0.8) ** 2)) < 0.07
 
 
+def test_benchmark_items_are_found_in_long_texts(spark, rows):
+    items = [(1, _text(30)), (2, _text(200)), (3, None), (4, "")]
+    placed = [(1, f"{_text(3000)} {items[0][1]} {_text(3000)}"), (2, items[1][1]), (3, _text(50)), (4, None)]
+    found = find_items(spark.createDataFrame(placed, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 1), (2, 2)}
+
+
+def test_fluency_prefers_pairs_seen_elsewhere(spark):
+    texts = [(1, "the cat sat"), (2, "the cat sat"), (3, "sat the cat"), (4, None)]
+    got = {r["doc_id"]: r for r in score_fluency(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert math.isclose(got[1]["log_score"], math.log(1 / 3) + math.log(2 / 2) + math.log(1 / 2))
+    assert got[4]["n_words"] == 0 and got[4]["mean_log_score"] is None
 
 
 def test_mix_meets_its_targets(docs):
@@ -165,10 +177,6 @@ def test_maximal_segments_and_held_out_toxicity(spark):
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400)) and scores[400] < 0.5
 
 
-def test_empty_tables(spark, docs):
-    none = docs.limit(0)
-    for run in (similar_documents, remove_repeats, edited_fingerprints, score_fluency, plan_mix, training_order, find_personal_data, redact):
-        assert run(none).count() == 0
 def test_tokens_of_toxic_documents_only_carry_weight():
     # The last token stands for all others.
     weights, z = log_odds(np.array([21.0, 6.0, 1.0, 10_000.0]), np.array([0.0, 0.0, 0.0, 90_000.0]))
@@ -176,3 +184,7 @@ def test_tokens_of_toxic_documents_only_carry_weight():
     assert weights[0] > weights[1] > weights[2] > 0
 
 
+def test_empty_tables(spark, docs):
+    none = docs.limit(0)
+    for run in (similar_documents, remove_repeats, edited_fingerprints, score_fluency, plan_mix, training_order, find_personal_data, redact):
+        assert run(none).count() == 0
