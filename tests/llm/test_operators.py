@@ -3,11 +3,13 @@
 import hashlib
 import math
 import re
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
+from pitwall.llm import language_model
 from pitwall.llm.decontamination import find_items
 from pitwall.llm.fingerprints import edited_fingerprints, likeness, sample_texts
 from pitwall.llm.jaccard_join import similar_documents
@@ -134,6 +136,24 @@ def test_fluency_prefers_pairs_seen_elsewhere(spark):
     assert got[4]["n_words"] == 0 and got[4]["mean_log_score"] is None
 
 
+@pytest.mark.parametrize("rare", [1e-6, 0.003, 0.1, 1.1])
+def test_fluency_counts_all_words_however_rare(docs, rows, monkeypatch, rare):
+    monkeypatch.setattr(language_model, "RARE", rare)
+    texts = {i: _words(t) for i, t, *_ in rows} | {1: "one one one two one".split(), 2: "one one two".split()}
+    words = Counter(w for t in texts.values() for w in t)
+    pairs = Counter(p for t in texts.values() for p in pairwise(t))
+    want = {}
+    for i, text in texts.items():
+        own = Counter(pairwise(text))
+        want[i] = math.log(words[text[0]] / words.total()) if text else 0
+        for a, b in pairwise(text):
+            n = own[a, b]
+            want[i] += math.log((pairs[a, b] - n) / (words[a] - n) if pairs[a, b] > n else 0.4 * words[b] / words.total())
+    more = docs.sparkSession.createDataFrame([(1, "one one one two one"), (2, "one one two")], "doc_id long, text string")
+    got = {r["doc_id"]: r["log_score"] for r in score_fluency(docs.select("doc_id", "text").union(more)).collect()}
+    assert got == pytest.approx(want)
+
+
 def test_mix_meets_its_targets(docs):
     plan = plan_mix(docs).toPandas()
     for _, part in plan.groupby("source", dropna=False):
