@@ -10,9 +10,12 @@ below ``MISS``. Documents that agree with an item in one signature value are
 candidates, and each is verified on its whole text: it holds an item when it has
 at least ``containment`` of the item's distinct shingles.
 
-Only DataFrame functions are used. Items and documents with fewer words than a
-shingle have a single one, of all their words; null or empty texts have none and
-are never found. Repeated rows count once.
+An item of a single shingle is found by an exact join on it. Items with fewer words
+than a shingle have one of all their words and are compared with runs of as many
+words.
+
+Only DataFrame functions are used. Null or empty texts have no shingle and are never
+found. Repeated rows count once.
 """
 
 from __future__ import annotations
@@ -50,22 +53,38 @@ def shingle_rows(texts: DataFrame, keys: list[str], size: int = SHINGLE_WORDS) -
 
 
 def _functions(piece_size: int, containment: float, block: int) -> int:
-    """Hash functions needed to find a piece of that many shingles in some block."""
+    """Hash functions needed to find a piece of that many shingles, two at least, in some block."""
     # At worst the piece lies half in one block and half in the next.
     shared = max(1, math.ceil(containment * min(piece_size, block) / 2))
     likeness = shared / (block + piece_size - shared)
     return math.ceil(math.log(MISS) / math.log(1 - likeness) / 2)
 
 
+def _find_single(docs: DataFrame, singles: DataFrame, lengths: list[int]) -> DataFrame:
+    """(doc_id, item_id, containment) for the items (item_id, shingle, n_words) of one shingle."""
+    found = None
+    for n in lengths:
+        wanted = singles.where(F.col("n_words") == n).select("shingle", "item_id")
+        hits = shingle_rows(docs, ["doc_id"], n).join(wanted, "shingle").select("doc_id", "item_id")
+        found = hits if found is None else found.union(hits)
+    return found.distinct().withColumn("containment", F.lit(1.0))
+
+
 def find_items(docs: DataFrame, items: DataFrame, size: int = SHINGLE_WORDS, containment: float = CONTAINMENT, block: int = BLOCK) -> DataFrame:
     """(doc_id, item_id, containment) for every item (item_id, text) that a document (doc_id, text) contains."""
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     item_shingles = stage(shingle_rows(items.where("item_id is not null"), ["item_id"], size).distinct(), "item-shingles")
+    n_words = items.select("item_id", F.least(F.size(word_hashes(F.col("text"))), F.lit(size)).alias("n_words")).where("n_words > 0")
+    singles = item_shingles.groupBy("item_id").agg(F.min("shingle").alias("shingle"), F.max("shingle").alias("_last")).where("shingle = _last")
+    singles = stage(singles.join(n_words, "item_id").select("item_id", "shingle", "n_words").distinct(), "single-shingle-items")
+    lengths = sorted(r[0] for r in singles.select("n_words").distinct().collect())  # at most ``size`` numbers
+    if lengths:
+        item_shingles = stage(item_shingles.join(singles, "item_id", "left_anti"), "longer-items")
     # Pieces of two blocks, one starting at every block: any block inside an item lies in one of them.
     pieces = item_shingles.withColumn("_p", F.floor(F.col("at") / block))
     pieces = pieces.withColumn("_p", F.explode(F.array(F.col("_p"), F.greatest(F.col("_p") - 1, F.lit(0))))).distinct()
     bounds = [block // 2, block, 2 * block]
-    needed = {b: _functions(max(1, low + 1), containment, block) for low, b in zip([0, *bounds], bounds)}
+    needed = {b: _functions(max(2, low + 1), containment, block) for low, b in zip([0, *bounds], bounds)}
     seeds = range(max(needed.values()))
     least = lambda: [F.min(F.xxhash64("shingle", F.lit(i))).alias(f"_{i}") for i in seeds]
     values = lambda: F.posexplode(F.array(*(F.col(f"_{i}") for i in seeds))).alias("_i", "_v")
@@ -93,11 +112,12 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = SHINGLE_WORDS, con
     texts = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     wanted = item_shingles.select("item_id", "shingle").distinct()
     held = shingle_rows(texts, ["doc_id"], size).select("doc_id", "shingle").join(wanted, "shingle").distinct()
-    return (
+    leaks = (
         held.join(candidates, ["doc_id", "item_id"]).groupBy("doc_id", "item_id").agg(F.count("*").alias("_held"))
         .join(sizes, "item_id").where(F.col("_held") >= containment * F.col("_size"))
         .select("doc_id", "item_id", (F.col("_held") / F.col("_size")).alias("containment"))
     )
+    return leaks.union(_find_single(docs, singles, lengths)) if lengths else leaks
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

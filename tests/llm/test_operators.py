@@ -129,6 +129,16 @@ def test_benchmark_items_are_found_in_long_texts(spark, rows):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 1), (2, 2)}
 
 
+def test_short_benchmark_items_are_found_in_all_documents(spark):
+    items = [(n, " ".join(f"item{n}x{k}" for k in range(n))) for n in range(1, 7)]
+    placed = [(i, f"{_text(40 + i % 16)} {items[i % 6][1]} {_text(40)}") for i in range(600)]
+    found = find_items(spark.createDataFrame(placed, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    # Items of six words have two shingles and may be missed by chance, but rarely.
+    got = {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    want = {(i, i % 6 + 1) for i in range(600)}
+    assert got <= want and all(n == 6 for _, n in want - got) and len(want - got) <= 2
+
+
 def test_fluency_prefers_pairs_seen_elsewhere(spark):
     texts = [(1, "the cat sat"), (2, "the cat sat"), (3, "sat the cat"), (4, None)]
     got = {r["doc_id"]: r for r in score_fluency(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
