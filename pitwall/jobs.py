@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from pitwall.config import DEFAULT, RatingConfig
 from pitwall.operators import pairwise, prepare
-from pitwall.operators.replay import commit_ledgers, rating_replay as replay_ledgers, replayed_ledgers
+from pitwall.operators.replay import commit_ledgers, rating_replay as replay_ledgers
+from pitwall.operators.stored_ratings import rating_store, replayed_ledgers
 from pitwall.plans import analytics, quality, reports
-from pitwall.session import new_work_dir
+from pitwall.session import home_dir, new_work_dir
 from pitwall.sources import sinks
 from pitwall.sources.tables import load_tables
 
@@ -64,11 +65,8 @@ def rating_replay_carry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating each entity carries into its next contest; stored as seed state."""
-    state = reports.rating_state(replayed_ledgers(spark, data_dir), DEFAULT.initial)
-    path = new_work_dir(spark, "rating-state")
-    state.write.parquet(path)
-    return spark.read.parquet(path)
+    """Rating each entity carries into its next contest, as stored beside the ledgers to go on from."""
+    return rating_store(spark, data_dir).state()
 
 
 def competitor_priors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,13 +95,15 @@ def pending_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def competitor_ledger_init(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The empty competitor ledger of a data folder, in place of any earlier one."""
     t = load_tables(spark, data_dir)
-    return sinks.write_empty_ledger(spark, t, "competitor", new_work_dir(spark, "competitor-ledger"))
+    return sinks.write_empty_ledger(spark, t, "competitor", home_dir(spark, "competitor-ledger", data_dir))
 
 
 def team_ledger_init(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The empty team ledger of a data folder, in place of any earlier one."""
     t = load_tables(spark, data_dir)
-    return sinks.write_empty_ledger(spark, t, "team", new_work_dir(spark, "team-ledger"))
+    return sinks.write_empty_ledger(spark, t, "team", home_dir(spark, "team-ledger", data_dir))
 
 
 def impute_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,6 @@ leagues take the period loop. Both kinds of ledger are written in one commit.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,12 +29,10 @@ from pitwall.functions import scoring
 from pitwall.operators.fold import LEDGER_SCHEMA, fold_league
 from pitwall.operators.prepare import LEDGER_COLUMNS, ledger_rows, rating_entries
 from pitwall.session import new_work_dir
-from pitwall.sources.tables import SCHEMAS, Tables, load_tables
+from pitwall.sources.tables import Tables
 
 # Period-loop steps between writes of the full state table.
 STATE_EVERY = 8
-# Most files the period loop writes for one step's inputs.
-FILES_PER_STEP = 8
 
 ENTRY_COLUMNS = ["league_id", "contest_id", "season", "round", "competitor_id", "team_id", "position"]
 ROW_COLUMNS = ["kind", "league_id", "entity_id", "contest_id", "season", "round"]
@@ -210,9 +206,8 @@ def replay_period_loop(
     stepped = {}
     for name, rows, columns in (("entries", entries, ENTRY_COLUMNS), ("rows", ledger, ROW_COLUMNS)):
         rows = rows.select(*columns).join(periods, ["league_id", "season", "round"])
-        # Dealt by step, so that a step has at most FILES_PER_STEP files.
-        part = F.pmod(F.xxhash64("contest_id"), F.lit(FILES_PER_STEP))
-        rows.repartition("step", part).write.partitionBy("step").parquet(f"{work}/{name}")
+        # Dealt by step and then by size, so that a large step is written by many tasks.
+        rows.hint("rebalance", "step").write.partitionBy("step").parquet(f"{work}/{name}")
         stepped[name] = spark.read.schema(rows.schema).parquet(f"{work}/{name}")
     steps = periods.agg(F.max("step")).first()[0] or 0
 
@@ -313,33 +308,3 @@ def commit_ledgers(spark: SparkSession, ledgers: DataFrame, path: str | None = N
 def read_ledgers(spark: SparkSession, path: str) -> DataFrame:
     """Committed ledgers; the declared schema also covers ledgers without rows."""
     return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_COLUMNS)
-
-
-_COMMITTED: dict = {}
-
-
-def _source_version(spark: SparkSession, data_dir: str) -> tuple:
-    """Changes whenever a source file of the folder is added, removed or rewritten."""
-    files = None
-    for name in SCHEMAS:
-        meta = spark.read.parquet(f"{data_dir}/{name}.parquet").select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-        )
-        files = meta if files is None else files.union(meta)
-    return tuple(files.distinct().agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
-
-
-def replayed_ledgers(spark: SparkSession, data_dir: str, cfg: RatingConfig = DEFAULT) -> DataFrame:
-    """Committed ledgers of a data folder, replayed once per session, config and state of its files.
-
-    Every report reads ledgers; replaying them per report would repeat the
-    sequential part of the work, so the committed table is reused.
-    """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _source_version(spark, data_dir), cfg)
-    path = _COMMITTED.get(key)
-    if path is None:
-        t = load_tables(spark, data_dir)
-        path = new_work_dir(spark, "ledgers")
-        commit_ledgers(spark, rating_replay(spark, t, cfg), path)
-        _COMMITTED[key] = path
-    return read_ledgers(spark, path)

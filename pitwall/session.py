@@ -7,6 +7,7 @@ Nothing is written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -35,3 +36,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/pitwall/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def home_dir(spark: SparkSession, label: str, data_dir: str) -> str:
+    """The one folder for a kind of table made from ``data_dir``; its versions replace each other."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/pitwall/{label}-of-{name}"

@@ -15,30 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.prepare import MEASURES, contest_dimension, empty_ledger
+from pitwall.sources import commits
 from pitwall.sources.tables import SCHEMAS, Tables, load_tables, read_table
 
-COMMITS = "_commits"
-
-
-def write_empty_ledger(spark: SparkSession, t: Tables, kind: str, path: str) -> DataFrame:
-    """Write the empty ledger of one kind to ``path`` (replacing it) and read it back."""
-    empty_ledger(t, kind).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def write_empty_ledger(spark: SparkSession, t: Tables, kind: str, base_dir: str) -> DataFrame:
+    """Write the empty ledger of one kind as the current version under ``base_dir`` and read it back."""
+    rows = empty_ledger(t, kind)
+    version = f"{base_dir}/v-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(version)
+    commit_version(spark, base_dir, version)
+    return spark.read.schema(rows.schema).parquet(version)
 
 
 def commit_version(spark: SparkSession, base_dir: str, version_dir: str) -> None:
-    """Append a commit marker naming ``version_dir`` as the current version."""
-    marker = f"{base_dir}/{COMMITS}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    spark.createDataFrame([(version_dir,)], "version string").coalesce(1).write.text(marker)
+    """Make ``version_dir`` the current version under ``base_dir``."""
+    commits.commit(spark, base_dir, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", version_dir)
 
 
 def current_version(spark: SparkSession, base_dir: str) -> str:
     """Folder of the newest committed version under ``base_dir``."""
-    markers = spark.read.text(f"{base_dir}/{COMMITS}/*").withColumn("_file", F.input_file_name())
-    newest = markers.orderBy(F.desc("_file")).select("value").first()
-    if newest is None:
+    found = commits.newest(spark, base_dir)
+    if found is None:
         raise FileNotFoundError(f"no committed version under {base_dir}")
-    return newest[0]
+    return found[1]
 
 
 def read_base(spark: SparkSession, version_dir: str) -> Tables:
@@ -66,10 +65,6 @@ def snapshot_load(spark: SparkSession, source_dir: str, base_dir: str) -> DataFr
     return read_table(spark, f"{version}/results", "results")
 
 
-# Most files a published ledger has for one season.
-FILES_PER_SEASON = 8
-
-
 def publish_tables(spark: SparkSession, t: Tables, ledgers: DataFrame, out_dir: str) -> DataFrame:
     """Write the six serving tables, register them as views, return row counts.
 
@@ -94,9 +89,8 @@ def publish_tables(spark: SparkSession, t: Tables, ledgers: DataFrame, out_dir:
             "round",
             *MEASURES,
         )
-        # Dealt by season, so that a season has a few files however many tasks wrote it.
-        rows = rows.repartition("season", F.pmod(F.xxhash64("contest_id"), F.lit(FILES_PER_SEASON)))
-        rows.write.partitionBy("season").parquet(f"{out_dir}/{kind}_ledger")
+        # Dealt by season and then by size: a small season is one file, a large one has as many tasks as it needs.
+        rows.hint("rebalance", "season").write.partitionBy("season").parquet(f"{out_dir}/{kind}_ledger")
         tables[f"{kind}_ledger"] = rows
     counts = []
     for name in tables:

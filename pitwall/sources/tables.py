@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMPETITORS = T.StructType(
@@ -157,3 +158,13 @@ def load_tables(spark: SparkSession, data_dir: str) -> Tables:
 def tables_from_frames(**frames: DataFrame) -> Tables:
     """Conform in-memory DataFrames (for example built by a test) to the schemas."""
     return Tables(**{name: conform(frames[name], SCHEMAS[name], name) for name in SCHEMAS})
+
+
+def source_version(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """Changes whenever a source file of the folder is added, removed or rewritten.
+
+    Lists the files: one row for each, and none of their content is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = files.load([f"{data_dir.rstrip('/')}/{name}.parquet" for name in SCHEMAS])
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())

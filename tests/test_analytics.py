@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from pitwall import jobs
 from pitwall.config import RatingConfig
-from pitwall.operators.replay import replayed_ledgers
+from pitwall.operators.stored_ratings import replayed_ledgers
 from pitwall.plans import analytics
 from pitwall.sources.tables import load_tables
 

@@ -3,8 +3,10 @@
 import os
 
 from pitwall import jobs
-from pitwall.operators.replay import commit_ledgers, rating_replay, replay_inputs, replay_period_loop
+from pitwall.operators.ledger_store import LedgerStore
+from pitwall.operators.replay import rating_replay, replay_inputs, replay_period_loop
 from pitwall.operators.incremental import rating_resume
+from pitwall.session import new_work_dir
 from pitwall.sources.tables import SCHEMAS
 from pitwall.streaming.ratings import final_ledgers, rate_batch
 from tests.builders import ledger_dict, snapshot
@@ -33,9 +35,10 @@ def test_nothing_to_rate_gives_the_same_rows_by_either_route(spark):
 
 def test_resume_from_empty_ledgers_equals_a_full_replay(spark):
     t = snapshot(spark, [["a/X:1", "b/Y:2"], ["a/X:2", "b/Y:1"]])
-    stored = commit_ledgers(spark, rating_replay(spark, snapshot(spark, [[]])))
-    assert stored.count() == 0
-    assert ledger_dict(rating_resume(spark, t, stored)) == ledger_dict(rating_replay(spark, t))
+    stored = LedgerStore(spark, new_work_dir(spark, "test-store"))
+    stored.replace(rating_replay(spark, snapshot(spark, [[]])))
+    assert stored.ledgers().count() == 0
+    assert ledger_dict(rating_resume(t, stored)) == ledger_dict(rating_replay(spark, t))
 
 
 def test_a_stream_may_start_with_an_unknown_contest(spark, tmp_path):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from pitwall.operators.replay import replayed_ledgers
+from pitwall.operators.stored_ratings import replayed_ledgers
 from pitwall.plans import reports
 from pitwall.sources.tables import load_tables
 

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from pitwall import jobs
-from pitwall.operators.replay import replayed_ledgers
+from pitwall.operators.stored_ratings import replayed_ledgers
 from pitwall.reference_sql import ledger_reference_sql
 from pitwall.session import new_work_dir
 

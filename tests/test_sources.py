@@ -59,7 +59,7 @@ def test_ledger_merge_sets_matches_even_to_null_and_adds_nothing(spark):
 
 
 def test_publish_tables_writes_six_tables_and_registers_views(spark, sf_small):
-    from pitwall.operators.replay import replayed_ledgers
+    from pitwall.operators.stored_ratings import replayed_ledgers
 
     t = load_tables(spark, sf_small)
     out = new_work_dir(spark, "test-serving")
