@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.config import DEFAULT, RatingConfig
-from pitwall.operators import pairwise, prepare
+from pitwall.operators import equilibrium, pairwise, prepare
 from pitwall.operators.replay import commit_ledgers, rating_replay as replay_ledgers
 from pitwall.operators.stored_ratings import rating_store, replayed_ledgers
-from pitwall.plans import analytics, quality, reports
+from pitwall.plans import analytics, dashboard, forecasts, quality, reports, revisions
 from pitwall.session import home_dir, new_work_dir
 from pitwall.sources import sinks
 from pitwall.sources.tables import load_tables
@@ -29,6 +29,7 @@ LEADERBOARD_SEASON = 2015
 LEADERBOARD_ROUND = 10
 COMPARED_COMPETITORS = ("lic-000-000000", "lic-000-000001", "lic-000-000002")
 COMPARED_TEAMS = ("club-000-000", "club-000-001")
+REVISED_SINCE = dt.datetime(2015, 1, 1)
 FRONTIER_CUTOFF = dt.datetime(2026, 1, 1)
 
 QUANTIZED = DEFAULT.replace(quantize=True)
@@ -69,6 +70,11 @@ def rating_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_store(spark, data_dir).state()
 
 
+def equilibrium_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One career-long rating per competitor and team, fitted to all results at once."""
+    return equilibrium.equilibrium_ratings(spark, prepare.rating_entries(load_tables(spark, data_dir)))
+
+
 def competitor_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lagged_priors(spark, data_dir, "competitor")
 
@@ -321,6 +327,22 @@ def active_competitors_approx(spark, data_dir):
     return analytics.active_competitors_approx(load_tables(spark, data_dir))
 
 
+def dashboard_build(spark, data_dir):
+    """All dashboard pages, written in page order."""
+    t = load_tables(spark, data_dir)
+    return dashboard.build_dashboard(spark, t, replayed_ledgers(spark, data_dir), new_work_dir(spark, "pages"))
+
+
+def ledger_revisions(spark, data_dir):
+    """Published ratings that results received since ``REVISED_SINCE`` have changed."""
+    return revisions.ledger_revisions(load_tables(spark, data_dir), rating_store(spark, data_dir), REVISED_SINCE)
+
+
+def next_contest_forecast(spark, data_dir):
+    """Expected scores in each league's next contest on current ratings."""
+    return forecasts.next_contest_forecast(load_tables(spark, data_dir), rating_store(spark, data_dir).state())
+
+
 # Data quality --------------------------------------------------------------
 
 
