@@ -31,7 +31,9 @@ from pitwall.llm.tables import read, stage
 from pitwall.llm.vocabularies import Vocabulary, VocabularyFile, vocabulary, vocabulary_file
 
 #: Characters encoded at once.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 300_000
+#: Rows whose links are looked at together.
+LINK_ROWS = 256
 #: Pairs with at least this share of all links are sent to every task: at most a million.
 COMMON = 1e-6
 
@@ -61,6 +63,12 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[int, list[str]]]:
         yield first, texts
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), LINK_ROWS):
+            yield batch.slice(first, LINK_ROWS)
+
+
 def _encoded(texts: list[str], a: Vocabulary, b: Vocabulary) -> tuple[list[list[int]], list[list[int]]]:
     """Ids of each text under both; none if either doesn't give back its bytes."""
     of_a, of_b = a.encode(texts), b.encode(texts)
@@ -150,7 +158,7 @@ def link_counts(aligned: DataFrame, same: np.ndarray, b_size: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = np.zeros(len(same), np.int64)
-        for batch in batches:
+        for batch in _few_rows(batches):
             vector += np.bincount(np.asarray(batch["same"].flatten()), minlength=len(same))
             pairs, links = np.unique(np.asarray(batch["pairs"].flatten()), return_counts=True)
             yield pa.record_batch({"pair": pa.array(pairs, pa.int64()), "links": pa.array(links, pa.int64())})
@@ -173,7 +181,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, same: np.ndarray, b_size:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, links, best = known.value
-        for batch in batches:
+        for batch in _few_rows(batches):
             row, sums, bests, rare = np.asarray(batch["row"]), np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), []
             plain = np.asarray(batch["same"].flatten()).astype(np.int64)
             for column, found in (("same", plain * b_size + same[plain]), ("pairs", np.asarray(batch["pairs"].flatten()))):

@@ -19,7 +19,7 @@ import numpy as np
 from pitwall.llm.token_counts import PATTERN
 
 #: Words whose ids a process remembers.
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 17
 #: A word with the spaces before it; the last one also has those after it.
 _WORD = re.compile(r" *[^ ]+(?: +\Z)?| +")
 
