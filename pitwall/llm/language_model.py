@@ -54,7 +54,11 @@ def common_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def score_fluency(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_words, log_score, mean_log_score) for every row of ``docs`` (doc_id, text), in natural logarithms."""
+    """(doc_id, n_words, log_score, mean_log_score) for every row of ``docs`` (doc_id, text), in natural logarithms.
+
+    Rows are known by their place in ``docs``, which is read more than once: it has to be
+    a stored table, not the result of a shuffle.
+    """
     docs = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
     known, counts, total = common_words(docs)
     fallback = np.log(counts / max(total, 1)) + np.log(BACKOFF)
@@ -91,14 +95,17 @@ def score_fluency(docs: DataFrame) -> DataFrame:
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document's distinct pairs and their counts, packed by the hash of the pair or of its rare words."""
         for batch in batches:
-            rows, common, rare = np.asarray(batch["row"]), [], []
+            rows = np.asarray(batch["row"])
             for texts in slices(batch["text"]):
                 doc, word, hashes = numbered(texts)
                 follows = np.r_[False, doc[1:] == doc[:-1]][: len(doc)]
                 is_rare = word == len(known)
                 at = np.flatnonzero(follows & ~is_rare & ~np.r_[False, is_rare[:-1]][: len(doc)])
                 found, pair, n = counted(doc[at], word[at - 1] * len(known) + word[at])
-                common.append((texts.first + found, pair, n))
+                bucket = (mix(pair.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+                dealt = packed(bucket, buckets, pair=pair.astype(np.int64), row=rows[texts.first + found], n=n.astype(np.int32))
+                none = pa.array([b""] * len(dealt), pa.binary())
+                yield dealt.append_column("word", none).append_column("kind", none)
                 # The other word of a pair by its number, or by its hash if it is rare too.
                 other = np.where(is_rare, hashes.view(np.int64), word)
                 second = np.flatnonzero(is_rare)
@@ -106,15 +113,8 @@ def score_fluency(docs: DataFrame) -> DataFrame:
                 kinds = np.r_[np.where(follows[second], SECOND + is_rare[second - 1], OPENS), FIRST + is_rare[first]].astype(np.uint8)
                 others = np.r_[np.where(follows[second], other[second - 1], 0), other[first]]
                 found, kind, other, word, n = counted(np.r_[doc[second], doc[first]], kinds, others, np.r_[hashes[second], hashes[first - 1]])
-                rare.append((texts.first + found, kind, other, word, n))
-            if common:
-                doc, pair, n = map(np.concatenate, zip(*common))
-                dealt = packed((mix(pair.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64), buckets, pair=pair.astype(np.int64), row=rows[doc], n=n.astype(np.int32))
-                none = pa.array([b""] * len(dealt), pa.binary())
-                yield dealt.append_column("word", none).append_column("kind", none)
-                doc, kind, other, word, n = map(np.concatenate, zip(*rare))
                 bucket = buckets + (mix(word) % np.uint64(buckets)).astype(np.int64)
-                yield packed(bucket, 2 * buckets, pair=other.astype(np.int64), row=rows[doc], n=n.astype(np.int32), word=word, kind=kind)
+                yield packed(bucket, 2 * buckets, pair=other.astype(np.int64), row=rows[texts.first + found], n=n.astype(np.int32), word=word, kind=kind)
 
     def gains(table: pa.Table) -> pa.Table:
         """What the documents gain from the pairs of common words in one bucket."""
