@@ -63,7 +63,8 @@ def score_fluency(docs: DataFrame) -> DataFrame:
     known, counts, total = common_words(docs)
     fallback = np.log(counts / max(total, 1)) + np.log(BACKOFF)
     alone = np.r_[fallback, 0.0]  # rare words are scored where they are counted
-    buckets = bucket_count(docs.sparkSession)
+    buckets = bucket_count(docs.sparkSession) // 2  # for each of both kinds of pairs
+    homes = max(1, buckets // 2)  # sums are much smaller
 
     def numbered(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Document, number and hash of each word; rare words have the number len(known)."""
@@ -149,15 +150,22 @@ def score_fluency(docs: DataFrame) -> DataFrame:
         return summed(row, n * score)
 
     def summed(row: np.ndarray, gain: np.ndarray) -> pa.Table:
+        """Each document's sum, packed by the hash of its row."""
         rows, at = np.unique(row, return_inverse=True)
-        return pa.table({"row": rows, "gain": np.bincount(at, gain, len(rows)).astype(float)})
+        home = (mix(rows.view(np.uint64)) % np.uint64(homes)).astype(np.int64)
+        return pa.Table.from_batches([packed(home, homes, row=rows, gain=np.bincount(at, gain, len(rows)).astype(float))])
+
+    def total_gains(table: pa.Table) -> pa.Table:
+        rows, at = np.unique(unpacked(table, "row", np.int64), return_inverse=True)
+        return pa.table({"row": rows, "gain": np.bincount(at, unpacked(table, "gain", float), len(rows)).astype(float)})
 
     def scores(table: pa.Table) -> pa.Table:
         return (gains if table["bucket"][0].as_py() < buckets else rare_scores)(table)
 
     base = stage(docs.mapInArrow(unseen, "row long, doc_id long, n_words long, unseen double"), "unseen-scores")
     dealt = docs.select("row", "text").mapInArrow(pairs, "bucket int, pair binary, row binary, n binary, word binary, kind binary")
-    gained = dealt.groupBy("bucket").applyInArrow(scores, "row long, gain double").groupBy("row").agg(F.sum("gain").alias("gain"))
+    sums = dealt.groupBy("bucket").applyInArrow(scores, "bucket int, row binary, gain binary")
+    gained = sums.groupBy("bucket").applyInArrow(total_gains, "row long, gain double")
     score = F.col("unseen") + F.coalesce("gain", F.lit(0.0))
     return base.join(gained, "row", "left").select(
         "doc_id", "n_words", score.alias("log_score"), F.when(F.col("n_words") > 0, score / F.col("n_words")).alias("mean_log_score")
