@@ -68,13 +68,14 @@ def edited_fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     The edited text ends with the beginning of the next document (by id; the
     first follows the last) in place of its own last quarter. Null texts count as
     empty, and all texts without words share one fingerprint. Of rows with the
-    same doc_id the smallest text counts; rows without one are left out.
+    same doc_id one counts, chosen by a hash of its text; rows without one are left out.
     """
     # Small parts, so that the word pairs of a part can be counted in memory.
     parts = PARTS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    known = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = known.repartition(parts, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
-    lengths = known.groupBy("doc_id").agg(F.min(F.struct("text", F.length("text").alias("n"))).alias("s")).select("doc_id", F.col("s.n").alias("_n"))
+    known = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("_key", F.xxhash64("text"))
+    texts = known.repartition(parts, "doc_id").groupBy("doc_id").agg(F.min(F.struct("_key", "text")).alias("s")).select("doc_id", "s.text")
+    # Lengths are told apart by the same key, so that no text is shuffled for them.
+    lengths = known.groupBy("doc_id").agg(F.min(F.struct("_key", F.length("text").alias("n"))).alias("s")).select("doc_id", F.col("s.n").alias("_n"))
     links = stage(with_next(lengths, "doc_id", "next_id"), "next-documents")
     # The start of each document, sent to the one before it.
     starts = (
