@@ -23,6 +23,8 @@ SAMPLES = 64
 #: Parts that texts are dealt into for each shuffle partition.
 PARTS = 4
 _HALF = 0xFFFFFFFF
+#: Taken from each value, so that it fits four bytes.
+_ZERO = 1 << 31
 
 
 def _values(element: str, samples: int) -> list[Column]:
@@ -49,7 +51,7 @@ def sample_texts(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> D
     counted = pairs.groupBy(*keys, "_term").agg(F.count("*").alias("_n"))
     elements = counted.select(*keys, "_term", F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_k")).select(*keys, F.xxhash64("_term", "_k").alias("_element"))
     least = [F.min(v).alias(f"_{i}") for i, v in enumerate(_values("_element", samples))]
-    return elements.groupBy(*keys).agg(*least).select(*keys, F.array(*(F.col(f"_{i}") for i in range(samples))).alias("samples"))
+    return elements.groupBy(*keys).agg(*least).select(*keys, F.array(*((F.col(f"_{i}") - _ZERO).cast("int") for i in range(samples))).alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -59,7 +61,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 def as_text(samples: Column) -> Column:
     """The fingerprint as hexadecimal text, eight digits for each sample."""
-    return F.concat_ws("", F.transform(samples, lambda x: F.lpad(F.hex(x), 8, "0")))
+    return F.concat_ws("", F.transform(samples, lambda x: F.lpad(F.hex(x.cast("long") + _ZERO), 8, "0")))
 
 
 def edited_fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
