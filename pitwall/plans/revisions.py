@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.incremental import from_frontier, touched_frontier
+from pitwall.operators.incremental import from_frontier, tables_from, touched_frontier
 from pitwall.operators.ledger_store import LedgerStore
 from pitwall.operators.prepare import LEDGER_KEY
 from pitwall.operators.replay import replay_inputs, replay_rows
@@ -30,7 +30,7 @@ def ledger_revisions(t: Tables, store: LedgerStore, since: datetime) -> DataFram
     path = new_work_dir(store.spark, "revised-from")
     frontier.write.parquet(path)
     frontier = store.spark.read.schema(frontier.schema).parquet(path)
-    known = t.replace(results=t.results.where(~late), contests=from_frontier(t.contests, frontier))
+    known = tables_from(t.replace(results=t.results.where(~late)), frontier)
     before = replay_rows(store.spark, *replay_inputs(known), store.cfg, store.state_before(frontier))
     path = new_work_dir(store.spark, "ledgers-before")
     before.write.parquet(path)
