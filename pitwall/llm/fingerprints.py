@@ -1,12 +1,18 @@
-"""Document fingerprints by MinHash over counted word pairs.
-
-A text is a weighted set: its pairs of neighbouring words with their counts. A
-pair that occurs n times gives n elements, numbered from 1. For every sample each
-element gets a hash value, and the smallest value of the text is kept. Two texts
-keep the same value with a probability equal to their generalised Jaccard
-similarity (summed smaller over summed larger counts), so the share of equal
-samples estimates it; its standard error is at most 0.5 / sqrt(``SAMPLES``). The
-two halves of one 64-bit hash serve two samples.
+"""Document fingerprints by consistent weighted sampling of word pairs.
+
+A text is a weighted set: its pairs of neighbouring words with their counts. For
+every sample each pair draws two gamma variables, r and c, and a shift b between 0
+and 1 from its hash. Its count n is rounded down on a scale of steps r shifted by b,
+to step t = floor(ln(n) / r + b), and the pair gets the value
+c * exp(-r * (t - b + 1)). The smallest value of the text is kept. Two texts keep the
+same value with a probability equal to their generalised Jaccard similarity (summed
+smaller over summed larger counts), so the share of equal samples estimates it; its
+standard error is at most 0.5 / sqrt(``SAMPLES``).
+
+The gamma variables are sums of two exponential ones, c = x + x' and r = e + e' with
+e = ln(c / x) and b = e' / r. The value then is x * exp(-r * t), which is just x for a
+pair that occurs once: such pairs, by far the most, need no logarithms. Values are
+stored as 1 - exp(-value), evenly spread over 32 bits for a single pair.
 
 Only DataFrame functions are used, and a document is sampled where its text lies.
 """
@@ -23,18 +29,31 @@ SAMPLES = 64
 #: Parts that texts are dealt into for each shuffle partition.
 PARTS = 4
 _HALF = 0xFFFFFFFF
+_RANGE = float(1 << 32)
 #: Taken from each value, so that it fits four bytes.
 _ZERO = 1 << 31
 
 
-def _values(element: str, samples: int) -> list[Column]:
-    """The element's hash value for each sample."""
+def _weighted(once: Column, n: Column) -> Column:
+    """The value of a pair that occurs ``n`` times, from the value it has when it occurs once."""
+    more = F.xxhash64(once)
+    exponential = lambda bits: -F.log((bits + 0.5) / _RANGE)
+    x, x2 = -F.log1p(-(once + 0.5) / _RANGE), exponential(more.bitwiseAND(F.lit(_HALF)))
+    e2 = exponential(F.shiftrightunsigned(more, 32))
+    r = F.log1p(x2 / x) + e2
+    t = F.floor((F.log(n) + e2) / r)
+    # Below this count t is 0.
+    return F.when(n < 1 + x2 / x, once).otherwise(F.floor(-F.expm1(-x * F.exp(-r * t)) * _RANGE))
+
+
+def _values(term: str, n: str, samples: int) -> list[Column]:
+    """The value of a term that occurs ``n`` times, for each sample; two samples share a hash."""
     values = []
     for i in range(0, samples, 2):
         # An odd constant times i differs in many bits from one i to the next.
-        salted = F.xxhash64(F.col(element).bitwiseXOR(F.lit(i * 0x9E3779B97F4A7 + 1)))
+        salted = F.xxhash64(F.col(term).bitwiseXOR(F.lit(i * 0x9E3779B97F4A7 + 1)))
         values += [salted.bitwiseAND(F.lit(_HALF)), F.shiftrightunsigned(salted, 32)]
-    return values[:samples]
+    return [F.when(F.col(n) == 1, v).otherwise(_weighted(v, F.col(n))) for v in values[:samples]]
 
 
 def sample_texts(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
@@ -49,9 +68,8 @@ def sample_texts(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> D
         .select(*keys, F.xxhash64(F.coalesce(F.get("_w", F.col("_at") - 1), F.lit(0)), "_word").alias("_term"))
     )
     counted = pairs.groupBy(*keys, "_term").agg(F.count("*").alias("_n"))
-    elements = counted.select(*keys, "_term", F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_k")).select(*keys, F.xxhash64("_term", "_k").alias("_element"))
-    least = [F.min(v).alias(f"_{i}") for i, v in enumerate(_values("_element", samples))]
-    return elements.groupBy(*keys).agg(*least).select(*keys, F.array(*((F.col(f"_{i}") - _ZERO).cast("int") for i in range(samples))).alias("samples"))
+    least = [F.min(v).alias(f"_{i}") for i, v in enumerate(_values("_term", "_n", samples))]
+    return counted.groupBy(*keys).agg(*least).select(*keys, F.array(*((F.col(f"_{i}") - _ZERO).cast("int") for i in range(samples))).alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -122,6 +122,23 @@ def test_likeness_is_close_to_the_similarity_of_word_pair_counts(spark):
     assert len(got) == 40 and abs(np.mean(got) - 0.8) < 0.03 and np.sqrt(np.mean((np.array(got) - 0.8) ** 2)) < 0.07
 
 
+def test_likeness_follows_the_counts_of_repeated_pairs(spark):
+    # Both texts of a pair hold the same word pairs; only their counts differ.
+    counts = [(RNG.integers(1, 9, 60), RNG.integers(1, 9, 60)) for _ in range(40)]
+    text = lambda i, ns: " ".join(f"{i}w{k}" for k, n in enumerate(ns) for _ in range(n))
+    rows = [(i, text(i, a), text(i, b)) for i, (a, b) in enumerate(counts)]
+    pairs = spark.createDataFrame(rows, "i int, a string, b string")
+    a, b = (sample_texts(pairs.selectExpr("i", f"{c} AS text"), ["i"]).withColumnRenamed("samples", c) for c in "ab")
+    got = dict(a.join(b, "i").select("i", likeness("a", "b")).collect())
+
+    def similarity(a, b):
+        a, b = (Counter(pairwise(["", *t.split()])) for t in (a, b))
+        return (a & b).total() / (a | b).total()
+
+    errors = [got[i] - similarity(a, b) for i, a, b in rows]
+    assert abs(np.mean(errors)) < 0.03 and np.sqrt(np.mean(np.square(errors))) < 0.09
+
+
 def test_benchmark_items_are_found_in_long_texts(spark, rows):
     items = [(1, _text(30)), (2, _text(200)), (3, None), (4, "")]
     placed = [(1, f"{_text(3000)} {items[0][1]} {_text(3000)}"), (2, items[1][1]), (3, _text(50)), (4, None)]
