@@ -4,7 +4,9 @@ Each token whose share of toxic documents differs from the average, by a
 likelihood-ratio test, weighs its log-odds of toxic against clean documents,
 shrunk by a small prior. Every other token costs a little. A linear scan finds all maximal segments of a text; the chance that a
 clean text of the same length reaches its best segment follows an extreme-value
-law, and that chance is turned into a score from 0 to 1.
+law, and that chance is turned into a score from 0 to 1. The size of the prior and the
+last step are chosen by cross-validation: every labelled document is scored with weights
+learned from the others' folds.
 
 Rows: one per input row, repeated rows included. A null or empty text has no
 passage and gets the score of a text without any toxic token. Without labels of
@@ -18,7 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.tables import read, stage
@@ -26,8 +28,9 @@ from pitwall.llm.tokens import LETTERS, slices, words
 
 #: Most labelled documents the model is fitted on, picked by a hash of their id.
 MAX_TRAINING_ROWS = 20_000
-#: Documents of average toxicity that every token is taken to be in besides its own.
-PRIOR_DOCUMENTS = 1.0
+#: Documents of average toxicity that every token is taken to be in besides its own; cross-validation picks one.
+PRIORS = (0.3, 1.0, 3.0, 10.0)
+FOLDS = 4
 #: Standard errors by which a token's toxic share must differ from the average to carry its own weight.
 MIN_Z = 4.0
 #: Cost of every token without a weight of its own.
@@ -51,8 +54,13 @@ class ToxicityModel:
         """Minus the log of how many segments this good a clean text of that length has by chance."""
         return self.decay * best - np.log(self.rate * np.maximum(n_words, 1))
 
+    def evidence(self, best: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """The surprise; a text without a toxic segment never has any in favour of toxicity."""
+        surprise = self.surprise(best, n_words)
+        return np.where(best > 0, surprise, np.minimum(0, surprise))
+
     def score(self, best: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-        line = self.slope * np.where(best > 0, self.surprise(best, n_words), np.minimum(0, self.surprise(best, n_words))) + self.intercept
+        line = self.slope * self.evidence(best, n_words) + self.intercept
         return 1 / (1 + np.exp(-np.clip(line, -50, 50)))
 
 
@@ -102,33 +110,32 @@ def _scan(column: pa.Array, model: ToxicityModel) -> Iterator[tuple[int, list[tu
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each kind that hold a token, summed over the slice."""
+    """Documents of each fold and kind that hold a token, summed over the slice."""
     for batch in batches:
-        toxic = np.asarray(batch["_toxic"])
+        group = np.asarray(batch["_fold"]) * 2 + np.asarray(batch["_toxic"])
         for texts in slices(batch["_text"]):
             found = words(texts, LETTERS)
             pairs = np.unique(np.stack([found.hash, found.doc.astype(np.uint64)]), axis=1) if len(found.doc) else np.zeros((2, 0), np.uint64)
             hashes, at = np.unique(pairs[0], return_inverse=True)
-            label = toxic[texts.first + pairs[1].astype(int)]
-            yield pa.record_batch({
-                "token": hashes.view(np.int64),
-                "toxic": np.bincount(at, label, len(hashes)).astype(np.int64),
-                "clean": np.bincount(at, 1 - label, len(hashes)).astype(np.int64),
-            })
+            groups = group[texts.first + pairs[1].astype(int)]
+            yield pa.record_batch({"token": hashes.view(np.int64)} | {f"n{g}": np.bincount(at, groups == g, len(hashes)).astype(np.int64) for g in range(2 * FOLDS)})
 
 
-def log_odds(toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shrunk log-odds of toxic against clean for each token, and the signed root of its likelihood ratio.
+def _deviation(toxic: Column, clean: Column, share: float) -> Column:
+    """Signed root of the likelihood ratio of a token's own toxic share against the average ``share``.
 
-    The ratio compares the token's own share of toxic documents with the average
-    share. Its root is read like a z-score, also where one of the counts is 0.
+    It is read like a z-score, also where one of the counts is 0.
     """
-    n, share = toxic + clean, toxic.sum() / max((toxic + clean).sum(), 1)
-    a, b = toxic + PRIOR_DOCUMENTS * share, clean + PRIOR_DOCUMENTS * (1 - share)
-    delta = np.log(a / max(toxic.sum(), 1)) - np.log(b / max(clean.sum(), 1))
-    part = lambda count, expected: count * np.log(np.where(count > 0, count, 1) / np.where(count > 0, expected, 1))
+    n = toxic + clean
+    part = lambda count, expected: F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
     ratio = 2 * (part(toxic, n * share) + part(clean, n * (1 - share)))
-    return delta, np.sign(toxic - n * share) * np.sqrt(np.maximum(ratio, 0))
+    return F.signum(toxic - n * share) * F.sqrt(F.greatest(ratio, F.lit(0.0)))
+
+
+def log_odds(toxic: np.ndarray, clean: np.ndarray, totals: tuple[float, float], prior: float) -> np.ndarray:
+    """Log-odds of toxic against clean for each token, shrunk by ``prior`` documents of average toxicity."""
+    share = totals[0] / sum(totals)
+    return np.log((toxic + prior * share) / totals[0]) - np.log((clean + prior * (1 - share)) / totals[1])
 
 
 def _decay(weights: np.ndarray, share: np.ndarray) -> float:
@@ -156,6 +163,21 @@ def _calibrated(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(max(beta[0], 0)), float(beta[1])
 
 
+def _loss(x: np.ndarray, y: np.ndarray) -> float:
+    """Log loss of the calibrated scores of ``x``, both kinds weighing the same."""
+    slope, intercept = _calibrated(x, y)
+    signed = np.where(y == 1, 1, -1) * (slope * x + intercept)
+    cost = np.logaddexp(0, -signed)
+    return float(cost[y == 1].mean() + cost[y == 0].mean())
+
+
+def _with_law(model: ToxicityModel, clean: np.ndarray, best: np.ndarray, n: np.ndarray) -> ToxicityModel:
+    """``model`` with the extreme-value law of clean texts: their tokens' counts, best segments and lengths."""
+    model.decay = _decay(model.weights, clean / max(n.sum(), 1))
+    model.rate = float(max(len(n), 1) / max((n * np.exp(-model.decay * best)).sum(), 1e-300))
+    return model
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents.
 
@@ -169,37 +191,72 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
     )
     # max_rows bounds the broadcast side.
     training = stage(
-        docs.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text")).join(F.broadcast(chosen), "_id"),
+        docs.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text")).join(F.broadcast(chosen), "_id")
+        .select("_text", "_toxic", F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(FOLDS)).cast("int").alias("_fold")),
         "toxicity-training",
     )
     kinds = {r["_toxic"]: r["count"] for r in training.groupBy("_toxic").count().collect()}
     if len(kinds) < 2:
         return ToxicityModel(intercept=50.0 if 1 in kinds else -50.0)
-    counts = (
-        training.select("_text", "_toxic").mapInArrow(_token_counts, "token long, toxic long, clean long")
-        .groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where("toxic + clean >= 3").toArrow()
+    groups = [f"n{g}" for g in range(2 * FOLDS)]
+    counts = stage(
+        training.mapInArrow(_token_counts, ", ".join(["token long", *(f"{g} long" for g in groups)])).groupBy("token").agg(*(F.sum(g).alias(g) for g in groups)),
+        "toxicity-tokens",
     )
-    tokens, toxic, clean = (np.asarray(counts[c]) for c in ("token", "toxic", "clean"))
-    model = ToxicityModel()
-    delta, z = log_odds(toxic.astype(float), clean.astype(float))
-    order = np.argsort(tokens.view(np.uint64))
-    order = order[np.abs(z[order]) >= MIN_Z]
-    model.tokens, model.weights = tokens.view(np.uint64)[order], delta[order]
+    sums = np.array(counts.agg(*(F.coalesce(F.sum(g), F.lit(0)) for g in groups)).first(), float).reshape(FOLDS, 2)
+    # For each fold the counts of all others, and last those of all folds.
+    without = [[g for g in range(FOLDS) if g != fold] for fold in range(FOLDS)] + [list(range(FOLDS))]
+    totals = [(max(sums[kept, 1].sum(), 1), max(sums[kept, 0].sum(), 1)) for kept in without]
+    column = lambda kept, kind: sum((F.col(f"n{2 * g + kind}") for g in kept[1:]), F.col(f"n{2 * kept[0] + kind}"))
+    marked = [F.abs(_deviation(column(kept, 1), column(kept, 0), t / (t + c))) >= MIN_Z for kept, (t, c) in zip(without, totals)]
+    chosen = counts.select("*", F.array(*marked).alias("marked")).where(F.array_contains("marked", True)).toArrow()
+    tokens = np.asarray(chosen["token"]).view(np.uint64)
+    order = np.argsort(tokens)
+    by_group = np.array([np.asarray(chosen[g]) for g in groups], float).reshape(FOLDS, 2, -1)[:, :, order]
+    marked = np.array(chosen["marked"].to_pylist(), bool).reshape(-1, FOLDS + 1)[order]
+
+    def learned(fold: int, prior: float) -> tuple[ToxicityModel, np.ndarray]:
+        """Weights from all folds but ``fold``, and the number of clean documents with each token."""
+        own = marked[:, fold]
+        clean, toxic = by_group[without[fold]].sum(0)[:, own]
+        return ToxicityModel(tokens[order][own], log_odds(toxic, clean, totals[fold], prior)), clean
+
+    models = [[learned(fold, prior)[0] for fold in range(FOLDS)] for prior in PRIORS]
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Best segment of each document by every prior, with the weights of the other folds."""
         for batch in batches:
-            rows = [(n, max((s for *_, s in parts), default=0.0)) for n, parts in _scan(batch["_text"], model)]
-            yield pa.record_batch({"toxic": np.asarray(batch["_toxic"]).astype(np.int32), "n": np.array([r[0] for r in rows], np.int64), "best": np.array([r[1] for r in rows], float)})
+            folds = np.asarray(batch["_fold"])
+            for fold in np.unique(folds):
+                part = batch.filter(pa.array(folds == fold))
+                tops, n = [], []
+                for of_prior in models:
+                    found = [(n, max((s for *_, s in parts), default=0.0)) for n, parts in _scan(part["_text"], of_prior[fold])]
+                    n, top = zip(*found)
+                    tops.append(top)
+                yield pa.record_batch({
+                    "toxic": np.asarray(part["_toxic"]).astype(np.int32), "fold": np.asarray(part["_fold"]), "n": np.array(n, np.int64),
+                    "best": pa.array(np.array(tops, float).T.tolist(), pa.list_(pa.float64())),
+                })
 
     # One narrow row per training document: max_rows bounds what comes to the driver.
-    reached = training.select("_text", "_toxic").mapInArrow(best, "toxic int, n long, best double").toArrow()
-    y, n, top = (np.asarray(reached[c]).astype(float) for c in ("toxic", "n", "best"))
-    n = np.maximum(n, 1)
-    model.decay = _decay(model.weights, clean[order] / max(n[y == 0].sum(), 1))
-    model.rate = float((y == 0).sum() / (n * np.exp(-model.decay * top))[y == 0].sum())
-    x = model.surprise(top, n)
-    model.slope, model.intercept = _calibrated(np.where(top > 0, x, np.minimum(0, x)), y)
+    reached = training.mapInArrow(best, "toxic int, fold int, n long, best array<double>").toArrow()
+    y, fold, n = (np.asarray(reached[c]) for c in ("toxic", "fold", "n"))
+    top = np.array(reached["best"].to_pylist(), float).reshape(len(y), len(PRIORS))
+    n = np.maximum(n, 1).astype(float)
+    tried = []
+    for k, prior in enumerate(PRIORS):
+        x = np.zeros(len(y))
+        for f in range(FOLDS):
+            model, clean = learned(f, prior)
+            others, own = (fold != f) & (y == 0), fold == f
+            # The law of a fold comes from the other folds' documents, each scored without its own.
+            x[own] = _with_law(model, clean, top[others, k], n[others]).evidence(top[own, k], n[own])
+        tried.append((_loss(x, y), k, x))
+    _, k, x = min(tried, key=lambda t: t[:2])
+    model, clean = learned(FOLDS, PRIORS[k])
+    model = _with_law(model, clean, top[y == 0, k], n[y == 0])
+    model.slope, model.intercept = _calibrated(x, y)
     return model
 
 
@@ -223,7 +280,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _held_out() -> F.Column:
+def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 

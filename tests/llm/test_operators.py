@@ -8,6 +8,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.llm import language_model
 from pitwall.llm.decontamination import find_items
@@ -19,7 +20,7 @@ from pitwall.llm.personal_data import find_personal_data, redact
 from pitwall.llm.repeats import remove_repeats
 from pitwall.llm.suffixes import suffix_ranks
 from pitwall.llm.token_counts import context_limits
-from pitwall.llm.toxicity import MIN_Z, fit_toxicity, log_odds, maximal_segments, score_toxicity
+from pitwall.llm.toxicity import MIN_Z, _deviation, fit_toxicity, log_odds, maximal_segments, score_toxicity
 from pitwall.llm.url_rules import judge_urls
 
 RNG = np.random.default_rng(7)
@@ -224,10 +225,11 @@ def test_maximal_segments_and_held_out_toxicity(spark):
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400)) and scores[400] < 0.5
 
 
-def test_tokens_of_toxic_documents_only_carry_weight():
-    # The last token stands for all others.
-    weights, z = log_odds(np.array([21.0, 6.0, 1.0, 10_000.0]), np.array([0.0, 0.0, 0.0, 90_000.0]))
-    assert (z[:2] >= MIN_Z).all() and (np.abs(z[2:]) < MIN_Z).all()
+def test_tokens_of_toxic_documents_only_carry_weight(spark):
+    counts = spark.createDataFrame([(21, 0), (8, 0), (1, 0), (0, 20), (10, 90)], "toxic long, clean long")
+    z = [r[0] for r in counts.select(_deviation(F.col("toxic"), F.col("clean"), 0.1)).collect()]
+    assert min(z[:2]) >= MIN_Z and max(np.abs(z[2:])) < MIN_Z and z[3] < 0 and abs(z[4]) < 1e-6
+    weights = log_odds(np.array([21.0, 8.0, 1.0]), np.zeros(3), (10_000, 90_000), 1.0)
     assert weights[0] > weights[1] > weights[2] > 0
 
 
