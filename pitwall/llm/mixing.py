@@ -12,8 +12,8 @@ at a document's first word gives its time, and the demand of all sources up to
 that time gives its position in the training run, in words.
 
 A null or empty text has size 0 and is never taken. Repeated rows are mixed as
-documents of their own. Other columns stay, whatever their names, except that
-the columns added here are replaced.
+documents of their own. Other columns stay, whatever their names; only those that a
+function says it adds are replaced.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ BLOCK_ROWS = 10_000
 #: Most sources whose table is sent to every task; with more, Spark picks the join.
 BROADCAST_SOURCES = 100_000
 
-PLANNED = ["size", "source_size", "target", "taken", "offset", "slope"]
+PLANNED = ["size", "source_size", "target", "taken", "uses"]
 
 
 def word_count(text: Column) -> Column:
@@ -63,17 +63,15 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, slope
     return sources.withColumn("target", F.least(F.col("weight") * level, limit.cast("double")))
 
 
-def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, slopes: tuple[float, ...] = SLOPES, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """``docs`` (doc_id, text, source) with size, source_size, target, taken, offset and slope.
-
-    ``taken`` counts the words the mix takes from the document over all repeats;
-    only the last document of a source is taken in part. ``offset`` is its first
-    word's place within the source.
-    """
-    place = F.xxhash64("doc_id")
-    sized = docs.drop(*PLANNED).withColumns({"size": word_count(F.col("text")), "_source": F.col("source"), "_place": place})
+def _planned(docs: DataFrame, weights: tuple[float, ...], slopes: tuple[float, ...], max_repeats: int) -> DataFrame:
+    """Every row of ``docs`` as one struct, ``row``, beside the columns of ``PLANNED``."""
+    sized = docs.select(F.struct("*").alias("row")).withColumns(
+        {"size": word_count(F.col("row.text")), "_source": F.col("row.source"), "_place": F.xxhash64("row.doc_id")}
+    )
     sources = source_targets(sized.select("_source", "size"), weights, slopes, max_repeats)
-    n_sources, n_docs = sources.agg(F.count("*"), F.coalesce(F.sum("n_docs"), F.lit(0))).first()
+    n_sources, n_docs, steady, growing = sources.agg(
+        F.count("*"), F.coalesce(F.sum("n_docs"), F.lit(0)), F.sum(F.col("target") * (1 - F.col("slope"))), F.sum(F.col("target") * F.col("slope"))
+    ).first()
     blocks = max(1, -(-n_docs // BLOCK_ROWS))
     known = sources.select(F.col("_source").alias("_s"), "_no", "slope", "source_size", "target")
     known = F.broadcast(known) if n_sources <= BROADCAST_SOURCES else known
@@ -88,43 +86,64 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, slopes: tupl
         rows.groupBy("_no", "_block").agg(F.sum("size").alias("_words"))
         .select("_no", "_block", F.coalesce(F.sum("_words").over(ahead), F.lit(0)).alias("_before"))
     )
-    inside = Window.partitionBy("_no", "_block").orderBy("_place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_no", "_block").orderBy("_place", "row.doc_id").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.join(before, ["_no", "_block"]).withColumn("offset", F.col("_before") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    taken = sum((_words_of_repeat(k) for k in range(max_repeats)), F.lit(0).cast("long"))
-    return rows.withColumn("taken", taken).drop("_no", "_block", "_before", "_place")
+    uses = F.array(*(F.struct(_position(k, steady or 0.0, growing or 0.0).alias("position"), _words_of_repeat(k).alias("words")) for k in range(max_repeats)))
+    rows = rows.withColumn("uses", F.filter(uses, lambda use: use["words"] > 0))
+    taken = F.aggregate("uses", F.lit(0).cast("long"), lambda n, use: n + use["words"])
+    return rows.withColumn("taken", taken).select("row", *PLANNED)
 
 
-def _words_of_repeat(k: Column | int) -> Column:
+def _words_of_repeat(k: int) -> Column:
     """Words taken from the document when its source is gone through for the k-th time (from 0)."""
     left = F.round("target").cast("long") - F.col("offset") - F.col("source_size") * k
     return F.greatest(F.lit(0), F.least(F.col("size"), left)).cast("long")
 
 
+def _position(k: int, steady: float, growing: float) -> Column:
+    """Words that all sources are due to have given when the document's k-th use begins.
+
+    ``steady`` and ``growing`` are the factors of t and t^2 in the demand of all sources up to time t.
+    """
+    slope, due = F.col("slope"), F.try_divide(F.col("offset") + F.col("source_size") * k, F.col("target"))
+    # The time at which the schedule's integral, (1 - slope) * t + slope * t^2, reaches the share due.
+    root = F.sqrt(F.greatest((1 - slope) ** 2 + 4 * slope * due, F.lit(0.0)))
+    time = F.when(slope == 0, due).otherwise(F.try_divide(slope - 1 + root, 2 * slope))
+    return F.lit(steady) * time + F.lit(growing) * time**2
+
+
+def _unpacked(docs: DataFrame, without: list[str]) -> list[Column]:
+    return [F.col("row")[name].alias(name) for name in docs.columns if name not in without]
+
+
+def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, slopes: tuple[float, ...] = SLOPES, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """``docs`` (doc_id, text, source) with size, source_size, target, taken and uses.
+
+    ``uses`` lists each use of the document: its position in the training run and
+    the words taken. ``taken`` is their sum; only the last document of a source is
+    taken in part.
+    """
+    return _planned(docs, weights, slopes, max_repeats).select(*_unpacked(docs, PLANNED), *PLANNED)
+
+
 def training_order(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, slopes: tuple[float, ...] = SLOPES, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """``docs`` as the training run reads them, sorted by position.
 
     One row for each time a document is used, with words_used (less than its
     size for the last document of a source) and position.
     """
-    planned = plan_mix(docs.drop("position", "words_used"), weights, slopes, max_repeats)
-    used = stage(
-        planned.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
-        .withColumn("words_used", _words_of_repeat(F.col("_k"))).where("words_used > 0")
-        .withColumn("_due", (F.col("offset") + F.col("source_size") * F.col("_k")) / F.col("target")),
-        "mix",
-    )
-    slope = F.col("slope")
-    # The time at which the schedule's integral, (1 - slope) * t + slope * t^2, reaches the share due.
-    time = F.when(slope == 0, F.col("_due")).otherwise((slope - 1 + F.sqrt((1 - slope) ** 2 + 4 * slope * F.col("_due"))) / (2 * slope))
-    steady, growing = used.agg(F.sum(F.col("words_used") * (1 - slope)), F.sum(F.col("words_used") * slope)).first()
-    position = F.lit(steady or 0.0) * F.col("_t") + F.lit(growing or 0.0) * F.col("_t") ** 2
-    return (
-        used.withColumn("_t", time).withColumn("position", position)
-        .drop("_t", "_k", "_due", *PLANNED).orderBy("position", "doc_id")
+    used = stage(_planned(docs, weights, slopes, max_repeats).select("row", F.explode("uses").alias("use")), "mix")
+    return used.orderBy("use.position", "row.doc_id").select(
+        *_unpacked(docs, ["words_used", "position"]), F.col("use.words").alias("words_used"), F.col("use.position").alias("position")
     )
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the weighted mix takes from every document."""
+    """How many words the weighted mix takes from every document, and where in the training run.
+
+    Documents come in the order of their first use; unused ones are last.
+    """
     docs = read(spark, folder, "documents").select("doc_id", "text", "source")
-    return plan_mix(docs).select("doc_id", "size", "source_size", "target", "taken")
+    positions = F.transform("uses", lambda use: use["position"]).alias("positions")
+    plan = stage(plan_mix(docs).select("doc_id", "size", "source_size", "target", "taken", positions), "mix-plan")
+    return plan.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
