@@ -189,6 +189,24 @@ def test_mix_meets_its_targets(docs):
     assert (plan.taken <= 3 * plan["size"]).all() and math.isclose(plan.groupby("source", dropna=False).target.first().sum(), plan["size"].sum())
     order = training_order(docs).toPandas()
     assert order.position.is_monotonic_increasing and order.words_used.sum() == plan.taken.sum()
+    assert sorted(order.position) == sorted(use["position"] for uses in plan.uses for use in uses)
+
+
+def test_sources_follow_their_schedules(spark):
+    rows = [(i, "a b c d e", "xy"[i % 2]) for i in range(2000)]
+    order = training_order(spark.createDataFrame(rows, "doc_id long, text string, source string"), (1.0, 1.0), (0.5, -0.5)).toPandas()
+    # With a slope of 0.5, the first half of the run takes 3/8 of a source; with -0.5 it takes 5/8.
+    first = order[order.position < 5000].groupby("source").words_used.sum()
+    assert first.x == pytest.approx(1875, rel=0.02) and first.y == pytest.approx(3125, rel=0.02)
+
+
+def test_columns_with_the_names_of_helpers_stay(spark):
+    names = ["_key", "_t", "_text", "_spans", "_id", "row", "size", "target", "uses", "offset"]
+    # A made-up address.
+    docs = spark.createDataFrame([(1, "write to a@b.example", "s", *names)], ", ".join(["doc_id long, text string, source string", *(f"{n} string" for n in names)]))
+    for run in (redact, training_order):
+        got = run(docs).first()
+        assert [got[n] for n in names] == names
 
 
 def test_personal_data_patterns_and_redaction(spark):
@@ -201,6 +219,14 @@ def test_personal_data_patterns_and_redaction(spark):
     assert clean == {1: "é [email] x [ip] y 10.0.0.256 z [card] t [phone].", 2: None, 3: ""}
 
 
+def test_trees_add_numbers_that_strict_patterns_miss(spark):
+    # Made-up numbers. Two phones lack the plus sign; order numbers have another format and context.
+    rows = [(i, f"please call +1 (555) 010-{i:04d} today") for i in range(400)]
+    rows += [(i, f"order={i}00{i}00{i} was sent") for i in range(400, 600)] + [(i, f"please call 1 (555) 010-{i:04d} today") for i in (600, 601)]
+    got = {r["doc_id"]: (len(r["base"]), len(r["spans"])) for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[600] == got[601] == (0, 1) and got[0] == (1, 1) and all(got[i] == (0, 0) for i in range(400, 600))
+
+
 def test_listed_url_rules_and_odd_urls(spark):
     urls = ["http://a.example.com/en/1", "http://www.example.com/en/1", "HTTP://B.COM/x?y#z", "https://x.net/es/", "no url", None, "http://q.org/en/9"]
     got = {r["page_id"]: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")).collect()}
@@ -208,6 +234,13 @@ def test_listed_url_rules_and_odd_urls(spark):
     assert (got[2]["host"], got[2]["path"], got[5]["host"]) == ("b.com", "/x", "") and got[6]["verdict"] in ("allow", "block")
 
 
+def test_urls_with_many_common_parts(spark):
+    common = "/".join(f"part{k}" for k in range(25))
+    urls = [f"http://x{i}.net/{'es' if i % 2 else 'en'}/{common}" for i in range(40)] + [f"http://x{i}.com/{i}" for i in range(40)] + [f"http://y.org/{common}", "http://y.org/es/part3"]
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")).collect()}
+    assert len(got) == 82 and got[81] == "block"
+
+
 def test_context_limits_equal_direct_sums(spark):
     lengths = [0, 3, 3, 10, 5000, 9000]
     rows = context_limits(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")).collect()
