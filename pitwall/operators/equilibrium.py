@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.config import DEFAULT, RatingConfig
-from pitwall.operators.fold import BLOCK_ROWS, contest_scores
+from pitwall.operators.fold import BLOCK_PAIRS, contest_scores
 from pitwall.session import new_work_dir
 
 #: Largest distance of any rating from the solution.
@@ -49,8 +49,9 @@ def expected_scores(strength: np.ndarray, competitor: np.ndarray, scale: float)
     """Expected score of each entry of a contest against other competitors, and its slope by strength."""
     odds = np.power(10.0, (strength - strength.max()) / scale)
     expected, slope = np.empty((2, len(odds)))
-    for first in range(0, len(odds), BLOCK_ROWS):
-        own = slice(first, first + BLOCK_ROWS)
+    rows = max(1, BLOCK_PAIRS // len(odds))
+    for first in range(0, len(odds), rows):
+        own = slice(first, first + rows)
         e = odds[own, None] / (odds[own, None] + odds[None, :])
         e[competitor[own, None] == competitor[None, :]] = 0.0
         expected[own] = e.sum(axis=1)

@@ -51,5 +51,5 @@ def test_replay_runs_python_once_per_league_group(spark, warm):
     from pitwall.sources.tables import load_tables
 
     plan = plan_text(replay_by_league(*replay_inputs(load_tables(spark, warm))))
-    assert plan.count("FlatMapCoGroupsInPandas") == 1
+    assert plan.count("MapInPandas") == 1  # a stream of periods, not whole leagues
     assert "CartesianProduct" not in plan

@@ -3,6 +3,8 @@ import math
 import pytest
 
 from pitwall.config import RatingConfig
+from pitwall.operators import replay as replay_module
+from pitwall.operators.fold import fold_batches
 from pitwall.operators.replay import (
     rating_replay,
     replay_by_league,
@@ -164,3 +166,18 @@ def test_period_loop_matches_brute_force_in_other_modes(spark, odd_dir, cfg):
     sub = t.replace(contests=t.contests.where(keep))
     looped = rating_replay(spark, sub, RatingConfig(max_fold_rows=-1, **cfg))
     _compare_to_brute(spark, sub, looped, **cfg)
+
+
+def test_long_league_of_small_periods_is_folded(spark, monkeypatch):
+    t = snapshot(spark, [["a/X:1", "b/Y:2"]] * 20)
+    monkeypatch.setattr(replay_module, "replay_period_loop", None)
+    # Six prepared rows in each period, 120 in the league.
+    assert replay(spark, t, RatingConfig(max_fold_rows=6)) == replay(spark, t)
+
+
+def test_fold_gives_the_same_ratings_in_portions_of_any_size(spark, sf_small, monkeypatch):
+    inputs = replay_inputs(load_tables(spark, sf_small))
+    key = lambda r: (r["kind"], r["league_id"], r["entity_id"], r["contest_id"])
+    whole = {key(r): r for r in replay_by_league(*inputs).collect()}
+    monkeypatch.setattr(replay_module, "fold_batches", lambda *args: fold_batches(*args, size=7))
+    assert {key(r): r for r in replay_by_league(*inputs).collect()} == whole
