@@ -41,8 +41,6 @@ PROPOSALS = (
 )
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
-#: Most candidates the trees are fitted and calibrated on, picked by a hash.
-MAX_TRAINING_ROWS = 20_000
 #: Share of accepted held-out candidates that must be base spans.
 PRECISION = 0.98
 #: Characters of context before and after a candidate.
@@ -118,7 +116,7 @@ def _proposals(text: Column) -> Column:
     return F.concat(*(candidates(*proposal) for proposal in PROPOSALS))
 
 
-def _featured(candidates: DataFrame) -> DataFrame:
+def _described(candidates: DataFrame) -> DataFrame:
     """Format and context features; a leading plus and check digits are left out on purpose."""
     text, before, after = F.regexp_replace("c.text", r"^\+", ""), F.col("c.before"), F.col("c.after")
     n = lambda pattern: F.regexp_count(text, F.lit(pattern))
@@ -127,31 +125,39 @@ def _featured(candidates: DataFrame) -> DataFrame:
         F.length(F.regexp_extract(text, "([0-9]*)[^0-9]*$", 1)), n("[A-Za-z]"),
         before.rlike(r"[A-Za-z]\W*$"), after.rlike(r"^\W*[A-Za-z]"), before.rlike("[\"']$"), before.rlike(r"=\s*[\"']?$"), before.rlike(r":\s*$"),
     ]
-    columns = {name: value.cast("double") for name, value in zip(FEATURES, values)}
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(candidates.withColumns(columns)).drop(*FEATURES)
+    return candidates.withColumns({name: value.cast("double") for name, value in zip(FEATURES, values)})
+
+
+def _assembled(described: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(described).drop(*FEATURES)
 
 
 def _accepted(candidates: DataFrame) -> DataFrame:
     """(_row, kind, start, end) of the candidates added by the trees."""
     spark = candidates.sparkSession
     nothing = spark.createDataFrame([], "_row long, kind int, start int, end int")
-    order = F.xxhash64("_row", "c.start", "c.kind")
-    sample = stage(_featured(candidates.withColumn("_o", order).orderBy("_o").limit(MAX_TRAINING_ROWS)).select("features", "label", (F.pmod("_o", F.lit(4)) == 0).alias("held")).coalesce(4), "span-training")
-    kinds = {(r["held"], r["label"]) for r in sample.select("held", "label").distinct().collect()}
+    # Candidates that look alike are one row, weighted by their number, so that all of them count.
+    held = (F.pmod(F.xxhash64("_row", "c.start", "c.kind"), F.lit(4)) == 0).alias("held")
+    alike = _described(candidates).groupBy(*FEATURES, "label", held).agg(F.count("*").cast("double").alias("weight"))
+    training = stage(alike, "span-training")
+    kinds = {(r["held"], r["label"]) for r in training.select("held", "label").distinct().collect()}
     if len(kinds) < 4:
         return nothing
-    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(sample.where("not held"))
+    training = _assembled(training)
+    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=1, weightCol="weight").fit(training.where("not held"))
     probability = F.get(vector_to_array("probability"), F.lit(1))
-    # At most MAX_TRAINING_ROWS pairs: the lowest score above which held-out candidates are base spans often enough.
-    held = sorted(((r["p"], r["label"]) for r in trees.transform(sample.where("held")).select(probability.alias("p"), "label").collect()), reverse=True)
-    threshold, right = None, 0.0
-    for k, (p, label) in enumerate(held, 1):
-        right += label
-        if right >= PRECISION * k and (k == len(held) or held[k][0] < p):
-            threshold = p
+    # The lowest score above which held-out candidates are base spans often enough. Ten small
+    # trees give few different scores, whatever the number of candidates.
+    scores = trees.transform(training.where("held")).groupBy(probability.alias("p"))
+    scores = scores.agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("right")).collect()
+    threshold, n, right = None, 0.0, 0.0
+    for row in sorted(scores, key=lambda r: -r["p"]):
+        n, right = n + row["n"], right + row["right"]
+        if right >= PRECISION * n:
+            threshold = row["p"]
     if threshold is None:
         return nothing
-    judged = trees.transform(_featured(candidates.where("label = 0"))).where(probability >= max(threshold, 0.5))
+    judged = trees.transform(_assembled(_described(candidates.where("label = 0")))).where(probability >= max(threshold, 0.5))
     return judged.select("_row", "c.kind", "c.start", "c.end")
 
 

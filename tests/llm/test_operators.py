@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm import language_model
+from pitwall.llm import language_model, personal_data
 from pitwall.llm.decontamination import find_items
 from pitwall.llm.fingerprints import edited_fingerprints, likeness, sample_texts
 from pitwall.llm.jaccard_join import similar_documents
@@ -21,6 +21,7 @@ from pitwall.llm.repeats import remove_repeats
 from pitwall.llm.suffixes import suffix_ranks
 from pitwall.llm.token_counts import context_limits
 from pitwall.llm.toxicity import MIN_Z, _deviation, fit_toxicity, log_odds, maximal_segments, score_toxicity
+from pitwall.llm.tables import stage
 from pitwall.llm.url_rules import judge_urls
 
 RNG = np.random.default_rng(7)
@@ -227,6 +228,15 @@ def test_trees_add_numbers_that_strict_patterns_miss(spark):
     assert got[600] == got[601] == (0, 1) and got[0] == (1, 1) and all(got[i] == (0, 0) for i in range(400, 600))
 
 
+def test_trees_learn_from_every_candidate(spark, monkeypatch):
+    # Made-up numbers, more than a sample of 20,000 would hold.
+    docs = spark.range(20_500).selectExpr("id AS doc_id", "concat('call +1 (555) 01', lpad(id, 5, '0')) AS text")
+    seen = {}
+    monkeypatch.setattr(personal_data, "stage", lambda df, label: seen.setdefault(label, stage(df, label)))
+    find_personal_data(docs)
+    assert seen["span-training"].selectExpr("sum(weight)").first()[0] == 20_500
+
+
 def test_listed_url_rules_and_odd_urls(spark):
     urls = ["http://a.example.com/en/1", "http://www.example.com/en/1", "HTTP://B.COM/x?y#z", "https://x.net/es/", "no url", None, "http://q.org/en/9"]
     got = {r["page_id"]: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")).collect()}
