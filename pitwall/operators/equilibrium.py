@@ -15,13 +15,15 @@ go back to the entities. Both ways take the same steps.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.config import DEFAULT, RatingConfig
-from pitwall.operators.fold import BLOCK_PAIRS, contest_scores
+from pitwall.operators.fold import BLOCK_PAIRS, contest_scores, whole_groups
 from pitwall.session import new_work_dir
 
 #: Largest distance of any rating from the solution.
@@ -37,12 +39,20 @@ _ENTITY = ["kind", "league_id", "entity_id"]
 def score_contests(entries: DataFrame, cfg: RatingConfig = DEFAULT) -> DataFrame:
     """Actual score and number of opponents of every entry; contests where nobody is placed are left out."""
 
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
-        codes, positions = pd.factorize(rows["competitor_id"])[0], rows["position"].to_numpy(float)
-        actual, _, opponents, _ = contest_scores(np.zeros(len(rows)), codes, positions, cfg.scale)
-        return rows.assign(actual=actual, pairs=opponents)[[c.split()[0] for c in _ENTRY.split(", ")]]
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, contest):
+            codes, positions = pd.factorize(rows["competitor_id"])[0], rows["position"].to_numpy(float)
+            ids = rows["contest_id"].to_numpy()
+            cuts = np.r_[0, np.flatnonzero(ids[1:] != ids[:-1]) + 1, len(ids)]
+            actual, pairs = np.empty(len(ids)), np.empty(len(ids), np.int64)
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                actual[a:b], _, pairs[a:b], _ = contest_scores(np.zeros(b - a), codes[a:b], positions[a:b], cfg.scale, errors=False)
+            yield rows.assign(actual=actual, pairs=pairs)[[c.split()[0] for c in _ENTRY.split(", ")]]
 
-    return entries.where("position is not null").groupBy("league_id", "contest_id").applyInPandas(score, _ENTRY).where("pairs > 0")
+    # Many contests go through Python at once, as most have few entries.
+    contest = ["league_id", "contest_id"]
+    ordered = entries.where("position is not null").repartition(*contest).sortWithinPartitions(*contest)
+    return ordered.mapInPandas(score, _ENTRY).where("pairs > 0")
 
 
 def expected_scores(strength: np.ndarray, competitor: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
@@ -50,12 +60,17 @@ def expected_scores(strength: np.ndarray, competitor: np.ndarray, scale: float)
     odds = np.power(10.0, (strength - strength.max()) / scale)
     expected, slope = np.empty((2, len(odds)))
     rows = max(1, BLOCK_PAIRS // len(odds))
+    repeated = len(np.unique(competitor)) < len(competitor)
     for first in range(0, len(odds), rows):
         own = slice(first, first + rows)
-        e = odds[own, None] / (odds[own, None] + odds[None, :])
-        e[competitor[own, None] == competitor[None, :]] = 0.0
+        e = odds[own, None] + odds[None, :]
+        np.divide(odds[own, None], e, out=e)
+        if repeated:
+            e *= competitor[own, None] != competitor[None, :]
+        else:
+            e[np.arange(len(e)), first + np.arange(len(e))] = 0.0
         expected[own] = e.sum(axis=1)
-        slope[own] = expected[own] - (e * e).sum(axis=1)
+        slope[own] = expected[own] - np.einsum("ij,ij->i", e, e)
     return expected, slope * np.log(10) / scale
 
 

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from pitwall.config import RatingConfig
-from pitwall.operators.equilibrium import equilibrium_ratings
+from pitwall.operators.equilibrium import equilibrium_ratings, score_contests
 from pitwall.operators.prepare import rating_entries
 from tests.builders import snapshot
 
@@ -47,3 +47,13 @@ def test_every_rating_is_in_equilibrium(spark, rows_in_a_task):
     assert {(r.kind, r.entity_id): r.pairs for r in rows} == pairs
     for kind, n in (("competitor", 4), ("team", 3)):
         assert math.isclose(sum(r for (k, _), r in ratings.items() if k == kind) / n, 1000, abs_tol=0.01)
+
+
+def test_contests_are_scored_many_at_once(spark, capsys):
+    scored = score_contests(rating_entries(snapshot(spark, ROUNDS)))
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
+    assert {(r.contest_id, r.competitor_id, r.team_id): (r.actual, r.pairs) for r in scored.where("contest_id = 1003").collect()} == {
+        (1003, "a", "X"): (1.0, 1), (1003, "a", "Y"): (0.0, 1), (1003, "b", "Z"): (1.0, 2)
+    }
