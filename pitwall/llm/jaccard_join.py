@@ -8,8 +8,9 @@ whole segment among any (differences + 1) that both rank first. Each document
 therefore indexes only that many of its segments, the rarest first: ranks come
 from hashed counts over all documents, so segments of widely shared passages are
 passed over. Sets of a few shingles index their one-deletion neighbourhoods
-instead. A pair whose sets already differ too much in how many shingles fall on
-each of a few counters is dropped; every other one is verified on the whole sets.
+instead. A set's outline is a bitmap in which each shingle flips one bit. Two sets differ
+in at least as many shingles as their outlines do in bits, so most pairs that are not
+similar enough are dropped by outlines; every other one is verified on the whole sets.
 
 Equal sets are one node throughout, identified by a 64-bit hash, so copies never
 meet as pairs. Shingles are compared by 64-bit hashes.
@@ -42,7 +43,7 @@ BLOCKS = 64
 HUBS = 12
 #: Tasks that share the keys around one component.
 SPREAD = 4
-#: Counters of a set's outline, from which the least possible difference of two sets follows.
+#: Bytes of a set's outline. Those of large sets are longer, by a power of two, and can be folded to this.
 OUTLINE = 128
 
 
@@ -61,8 +62,21 @@ def _set_id(values: np.ndarray) -> int:
 
 
 def _outline(values: np.ndarray) -> bytes:
-    counts = np.bincount((values >> np.uint64(8)).astype(np.int64) % OUTLINE, minlength=OUTLINE)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+    bits = OUTLINE * 8
+    while 2 * bits < 3 * len(values):
+        bits *= 2
+    flips = np.bincount((values >> np.uint64(8)).astype(np.int64) % bits, minlength=bits)
+    return np.packbits(flips & 1 == 1, bitorder="little").tobytes()
+
+
+def _folded(outline: bytes, size: int = OUTLINE) -> np.ndarray:
+    """The outline as it would be with ``size`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(outline, np.uint8).reshape(-1, size), axis=0)
+
+
+def _folded_all(outlines: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row of ``OUTLINE`` bytes for each outline."""
+    return np.frombuffer(b"".join(x if len(x) == OUTLINE else _folded(x).tobytes() for x in outlines.to_pylist()), np.uint8).reshape(-1, OUTLINE)
 
 
 def _bands(percent: int, largest: int) -> Iterator[tuple[int, int]]:
@@ -138,11 +152,12 @@ def _shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     keys.append(segment_keys(values, percent, common))
                     nodes.append(np.full(len(keys[-1]), node, np.int64))
             if keys:
-                key = np.concatenate(keys)
-                yield packed((key % np.uint64(buckets)).astype(np.int64), buckets, keys=key, nodes=np.concatenate(nodes))
+                key, dealt = np.concatenate(keys), np.uint64(buckets)
+                # Within a bucket 32 bits tell keys apart; the few that agree by chance only bring up a pair in vain.
+                yield packed((key % dealt).astype(np.int64), buckets, keys=(key // dealt).astype(np.uint32), nodes=np.concatenate(nodes))
 
     def meet(table: pa.Table) -> pa.Table:
-        keys, nodes = unpacked(table, "keys", np.uint64), unpacked(table, "nodes", np.int64)
+        keys, nodes = unpacked(table, "keys", np.uint32), unpacked(table, "nodes", np.int64)
         order = np.argsort(keys)
         keys, nodes = keys[order], nodes[order]
         same = keys[1:] == keys[:-1]
@@ -158,7 +173,7 @@ def _shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
         keys, nodes, first, last, all_nodes = keys[several], nodes[several], first[several], last[several], nodes
         hubs = all_nodes[np.minimum(first[:, None] + np.arange(HUBS), last[:, None])]
         return pa.table({
-            "key": keys.view(np.int64),
+            "key": (table["bucket"][0].as_py() << 32) + keys.astype(np.int64),
             "node": nodes,
             "hubs": pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * HUBS, hubs.ravel()),
         })
@@ -169,7 +184,7 @@ def _shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 def _close(n: np.ndarray, x: np.ndarray, m: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
     """Which sets of sizes n and m with outlines x and y can be similar enough."""
-    return np.abs(x.astype(np.int16) - y).sum(axis=1) <= (100 - percent) * (n + m) // (100 + percent)
+    return np.bitwise_count(x ^ y).sum(axis=-1, dtype=np.int64) <= (100 - percent) * (n + m) // (100 + percent)
 
 
 def _plausible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
@@ -177,8 +192,13 @@ def _plausible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, OUTLINE) for c in ("x", "y"))
-            yield batch.select(["a", "b"]).filter(pa.array(_close(np.asarray(batch["n"]), x, np.asarray(batch["m"]), y, percent)))
+            n, m = np.asarray(batch["n"]), np.asarray(batch["m"])
+            keep = _close(n, _folded_all(batch["x"]), m, _folded_all(batch["y"]), percent)
+            for i in np.flatnonzero(keep):
+                x, y = batch["x"][i].as_py(), batch["y"][i].as_py()
+                size = min(len(x), len(y))
+                keep[i] = size == OUTLINE or _close(n[i], _folded(x, size), m[i], _folded(y, size), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     side = lambda node, n, outline: outlines.select(F.col("node").alias(node), F.col("n_shingles").alias(n), F.col("outline").alias(outline))
     return stage(pairs.join(side("a", "n", "x"), "a").join(side("b", "m", "y"), "b").mapInArrow(close, "a long, b long"), "plausible-pairs")
@@ -203,7 +223,7 @@ def _across(shared: DataFrame, roots: DataFrame, outlines: DataFrame, percent: i
 
     def pairs(rows: pa.Table) -> np.ndarray:
         key, node, root, n = (np.asarray(rows[c]) for c in ("key", "node", "root", "n_shingles"))
-        outline = np.frombuffer(b"".join(rows["outline"].to_pylist()), np.uint8).reshape(-1, OUTLINE)
+        outline = _folded_all(rows["outline"])
         last = np.r_[np.flatnonzero(key[1:] != key[:-1]) + 1, len(key)]
         last = last[np.searchsorted(last, np.arange(len(key)), "right")]
         found = [np.zeros((0, 2), np.int64)]
@@ -290,7 +310,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     # What is left: keys that still join different components.
     across = _across(shared, roots, outlines, percent)
     if not across.isEmpty():
-        second = _verified(docs, across, size, percent)
+        second = _verified(docs, _plausible(across, outlines, percent), size, percent)
         roots = stage(components(first.union(second)), "components")
     least = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least")).join(roots, "node", "left")
     least = least.select("node", "least", F.coalesce("root", "node").alias("root"))

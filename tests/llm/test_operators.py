@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm import language_model, personal_data
+from pitwall.llm import jaccard_join, language_model, personal_data
 from pitwall.llm.decontamination import find_items
 from pitwall.llm.fingerprints import edited_fingerprints, likeness, sample_texts
 from pitwall.llm.jaccard_join import similar_documents
@@ -69,6 +69,19 @@ def test_similar_documents_equal_all_pairs(docs, rows):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_whole_sets_travel_only_for_similar_texts(spark, monkeypatch):
+    seen = []
+    plausible = jaccard_join._plausible
+    monkeypatch.setattr(jaccard_join, "_plausible", lambda *args: seen.append(plausible(*args)) or seen[-1])
+    base = [f"v{i}" for i in range(1500)]
+    other = lambda k, n: " ".join([*base[: 200 * k], *(f"r{k}-{i}" for i in range(n)), *base[200 * k + n :]])
+    texts = [" ".join(base), other(1, 20), *(other(k, 200) for k in range(2, 7))]
+    # Texts 2 to 6 are similar to the first two (about 0.75) and to each other (0.57), but not enough.
+    got = {r["doc_id"]: r["component_id"] for r in similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4, 5: 5, 6: 6}
+    assert sum(pairs.count() for pairs in seen) <= 11  # of 21; none of the 10 among texts 2 to 6
+
+
 def _assert_repeats_equal_a_scan(docs, rows):
     seen, want = set(), {}
     for i, text, *_ in rows:
