@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -40,6 +41,11 @@ def test_pair_expansion_is_an_equi_join_on_contest(spark, warm):
     assert "NOT (competitor_id" in plan
 
 
+def test_records_count_two_competitors_once(spark, warm):
+    for job in (jobs.head_to_head_totals, jobs.teammate_head_to_head):
+        assert re.search(r"\(competitor_id#\w+ < \w+_id#\w+\)", plan_text(job(spark, warm)))
+
+
 def test_results_scan_prunes_columns_and_pushes_filters(spark, warm):
     plan = plan_text(jobs.head_to_head_pairs(spark, warm))
     assert "ReadSchema: struct<contest_id:bigint,competitor_id:string,team_id:string,position:int,shared:boolean>" in plan
