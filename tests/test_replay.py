@@ -1,10 +1,11 @@
 import math
 
+import numpy as np
 import pytest
 
 from pitwall.config import RatingConfig
 from pitwall.operators import replay as replay_module
-from pitwall.operators.fold import fold_batches
+from pitwall.operators.fold import contest_scores, fold_batches
 from pitwall.operators.replay import (
     rating_replay,
     replay_by_league,
@@ -181,3 +182,26 @@ def test_fold_gives_the_same_ratings_in_portions_of_any_size(spark, sf_small, mo
     whole = {key(r): r for r in replay_by_league(*inputs).collect()}
     monkeypatch.setattr(replay_module, "fold_batches", lambda *args: fold_batches(*args, size=7))
     assert {key(r): r for r in replay_by_league(*inputs).collect()} == whole
+
+
+@pytest.mark.parametrize("spread", [0.0, 80.0, 30_000.0])
+def test_very_large_contest_equals_all_pairs(spread):
+    random = np.random.default_rng(3)
+    strength = 1000.0 + random.normal(0.0, spread, 3000)
+    competitor = np.r_[random.integers(0, 4000, 2900), np.full(100, 5000)]
+    position = random.integers(1, 900, 3000).astype(float)
+    pairs = contest_scores(strength, competitor, position, 400.0)  # squared errors need every pair
+    sums = contest_scores(strength, competitor, position, 400.0, errors=False)
+    assert (sums[0] == pairs[0]).all() and (sums[2] == pairs[2]).all()
+    assert np.abs(sums[1] - pairs[1]).max() < 1e-9
+    assert np.isnan(contest_scores(strength, competitor, np.where(position > 1, position, np.nan), 400.0, errors=False)[0]).all()
+
+
+def test_scoring_a_contest_grows_with_its_entries(monkeypatch):
+    seen = []
+    exp = np.exp
+    monkeypatch.setattr(np, "exp", lambda x: seen.append(np.size(x)) or exp(x))
+    monkeypatch.setattr(np, "power", None)  # the sum over all pairs would need it
+    strength = np.random.default_rng(4).normal(1000.0, 100.0, 20_000)
+    contest_scores(strength, np.arange(20_000), np.arange(20_000.0), 400.0, errors=False)
+    assert sum(seen) < 1_000_000
