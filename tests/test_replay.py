@@ -1,11 +1,12 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pitwall.config import RatingConfig
 from pitwall.operators import replay as replay_module
-from pitwall.operators.fold import contest_scores, fold_batches
+from pitwall.operators.fold import ENTRY, FOLD_COLUMNS, contest_scores, fold_batches
 from pitwall.operators.replay import (
     rating_replay,
     replay_by_league,
@@ -205,3 +206,26 @@ def test_scoring_a_contest_grows_with_its_entries(monkeypatch):
     strength = np.random.default_rng(4).normal(1000.0, 100.0, 20_000)
     contest_scores(strength, np.arange(20_000), np.arange(20_000.0), 400.0, errors=False)
     assert sum(seen) < 1_000_000
+
+
+def test_leagues_of_a_task_take_a_period_together(monkeypatch):
+    leagues, periods, drivers = 50, 4, 10
+    rows = []
+    for season in range(periods):
+        for league in range(leagues):
+            own = dict(league_id=league, season=season, round=1, contest_id=season * leagues + league)
+            team = -1 - league
+            for place in range(drivers):
+                driver = league * drivers + place
+                rows.append(dict(own, kind=0, entity_id=f"d{place}", entity=driver, team=0))
+                rows.append(dict(own, kind=ENTRY, entity=driver, team=team, position=place))
+            rows.append(dict(own, kind=1, entity_id="t", entity=team, team=0))
+    rows = pd.DataFrame(rows).assign(rating=np.nan)[FOLD_COLUMNS]
+    calls = []
+    power = np.power
+    monkeypatch.setattr(np, "power", lambda *args: calls.append(1) or power(*args))
+    out = pd.concat(fold_batches(iter([rows]), RatingConfig()))
+    assert len(calls) == periods  # not one for each league and period
+    assert len(out) == leagues * periods * (drivers + 1)
+    best = out[(out["entity_id"] == "d0") & (out["season"] == 0)]
+    assert (best["rating"] == 1004.5).all()
