@@ -8,11 +8,13 @@ All stages but the last return the columns they were given.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.decontamination import find_items
 from pitwall.llm.jaccard_join import similar_documents
+from pitwall.llm.members import may_hold, member_filter
 from pitwall.llm.mixing import training_order
 from pitwall.llm.personal_data import redact
 from pitwall.llm.tables import read, stage
@@ -26,9 +28,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest doc_id."""
-    copies = similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """One document of each group of near copies: the one with the smallest doc_id.
+
+    Only texts whose doc_id may be that of a copy, or occur more than once, are shuffled.
+    """
+    ids = similar_documents(docs).groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.max(F.col("doc_id") != F.col("component_id")).alias("copy")
+    )
+    ids = stage(ids.where("copy or rows > 1"), "copied-documents")
+    listed = member_filter(ids.select("doc_id"))
+    may_be_listed = F.pandas_udf(lambda doc_id: pd.Series(may_hold(listed, doc_id.to_numpy())), "boolean")
+    open_ = F.col("doc_id").isNull() | may_be_listed(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)))
+    rest = docs.where(open_).join(ids.where("copy").select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return docs.where(~open_).unionByName(rest.select(*docs.columns))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
